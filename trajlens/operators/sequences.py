@@ -86,12 +86,16 @@ def pad(arr: Column, T: int, zero: Column, padding: str = "pre", truncating: str
     return F.concat(fill, kept) if padding == "pre" else F.concat(kept, fill)
 
 
+def _field_getter(name: str):
+    return lambda s: s[name]
+
+
 def pad_sequences(seqs: DataFrame, T: int, fields: Sequence[str] = ("lat", "lon"),
                   padding: str = "pre", truncating: str = "pre", keep: Sequence[str] = ("label",)) -> DataFrame:
     """One row per tid: each field as an array of length ``T`` and a 0/1 ``mask`` by position."""
     cols = []
     for f in fields:
-        arr = F.transform(F.col("steps"), lambda s, f=f: s[f])
+        arr = F.transform(F.col("steps"), _field_getter(f))
         cols.append(pad(arr, T, F.lit(0.0), padding, truncating).alias(f))
     ones = F.transform(F.col("steps"), lambda s: F.lit(1))
     cols.append(pad(ones, T, F.lit(0), padding, truncating).alias("mask"))
