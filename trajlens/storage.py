@@ -69,6 +69,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a small marker file (names starting with ``_`` are hidden from table scans)."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def param_key(params: Mapping[str, object]) -> str:
     """A folder name that spells every parameter, plus a short hash of the input location."""
     parts = []
@@ -122,13 +132,7 @@ def reuse_or_build(spark: SparkSession, name: str, params: Mapping[str, object],
     for run in list_children(spark, base):
         marker = f"{run}/{COMPLETE_MARKER}"
         if path_exists(spark, marker):
-            fs, p = _fs(spark, marker)
-            stream = fs.open(p)
-            try:
-                names = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                    stream, "UTF-8"))
-            finally:
-                stream.close()
+            names = json.loads(read_marker(spark, marker))
             return {t: spark.read.parquet(f"{run}/{t}") for t in names}
     run = os.path.join(base, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}")
     tables = build()
