@@ -6,7 +6,7 @@ into stored tables in ``foreachBatch``:
 
 * points: the batch's distinct valid points minus those already stored
   (an anti-join restricted to the days the batch touches), appended;
-* counts: for the (user, year, week) keys the batch touches, the counts are
+* counts: for every (user, year, week) key the batch touches, the counts are
   recomputed from the stored points and appended as a new snapshot tagged
   with the batch id; the current value of a key is its latest snapshot.
 
@@ -52,8 +52,8 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     return None
 
 
-def merge_points(batch: DataFrame, table_path: str, box: Box | None) -> DataFrame:
-    """Append the batch's new distinct points to the table; returns the new points."""
+def merge_points(batch: DataFrame, table_path: str, box: Box | None) -> None:
+    """Append the batch's distinct valid points that the table does not hold yet."""
     spark = batch.sparkSession
     pts = trace_points(batch, box).dropDuplicates(POINT_KEY).withColumn("day", F.to_date("ts"))
     stored = _stored(spark, table_path)
@@ -61,12 +61,7 @@ def merge_points(batch: DataFrame, table_path: str, box: Box | None) -> DataFram
         days = pts.select("day").distinct()
         existing = stored.join(days, "day", "left_semi").select(*POINT_KEY, "day")
         pts = pts.join(existing, POINT_KEY + ["day"], "left_anti")
-    pts = pts.persist()
-    try:
-        pts.write.mode("append").partitionBy("day").parquet(table_path)
-        return pts
-    finally:
-        pts.unpersist()
+    pts.write.mode("append").partitionBy("day").parquet(table_path)
 
 
 def week_counts(points: DataFrame, resolution: str = "10min") -> DataFrame:
@@ -85,12 +80,13 @@ def stream_points(spark: SparkSession, source: str, table_path: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        new = merge_points(batch, table_path, box)
+        merge_points(batch, table_path, box)
         if counts_path is None:
             return
-        touched = new.select(F.year("ts").alias("year"), F.weekofyear("ts").alias("week"), "label").distinct()
-        if touched.isEmpty():
-            return
+        # Every user-week the batch touches is recomputed from the stored points,
+        # whether its rows were new or repeats, so a replay writes the same values.
+        touched = (trace_points(batch, box)
+                   .select("label", F.year("ts").alias("year"), F.weekofyear("ts").alias("week")).distinct())
         stored = bs.read.parquet(table_path).withColumn("year", F.year("ts")).withColumn("week", F.weekofyear("ts"))
         affected = stored.join(touched, WEEK_KEY, "left_semi").select(*POINT_KEY)
         snap = week_counts(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
