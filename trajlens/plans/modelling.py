@@ -34,12 +34,12 @@ def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_
 
     def build():
         traj = to_trajectories(trace_point_table(spark, data_dir), resolution, min_points)
-        split = sp.stratified_split(traj, test_size, min_trajectories, seed)
-        return {"train": split.filter(F.col("split") == "train"),
-                "test": split.filter(F.col("split") == "test")}
+        return {"split": sp.stratified_split(traj, test_size, min_trajectories, seed)}
 
-    t = reuse_or_build(spark, "split", params, build)
-    return t["train"].unionByName(t["test"])
+    # One write, one folder per side: a reader of one side scans only its folder.
+    t = reuse_or_build(spark, "split", params, build, partition_by={"split": ("split",)})
+    cols = ["label", "tid", "seq", "ts", "lat", "lon", "weekday", "hour", "split"]
+    return t["split"].select(*cols)
 
 
 def train_side(spark: SparkSession, data_dir: str) -> DataFrame:

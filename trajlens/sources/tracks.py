@@ -34,22 +34,28 @@ def read_track_tree(spark: SparkSession, root: str, pattern: str = "*/Trajectory
 
 
 def track_points(lines: DataFrame, box: Box | None = None) -> DataFrame:
-    """Points ``label, ts, lat, lon`` of the fix lines, inside the box when one is given."""
-    text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    fields = F.split(text, ",")
-    lat = F.element_at(fields, 1).try_cast("double")
-    lon = F.element_at(fields, 2).try_cast("double")
-    date = F.element_at(fields, 6)
-    tod = F.element_at(fields, 7)
+    """Points ``label, ts, lat, lon`` of the fix lines, inside the box when one is given.
+
+    The line is split once per row: every parsed field and a single ``ok``
+    flag come out of one projection, so the filter tests one column instead
+    of repeating the parse in each condition.
+    """
+    text = F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b"))
+    fields = F.split(text, ",", -1)
+    parsed = lines.select(F.col("user_dir").cast("long").alias("label"), fields.alias("_f"))
+    lat = F.element_at(F.col("_f"), 1).try_cast("double")
+    lon = F.element_at(F.col("_f"), 2).try_cast("double")
+    date = F.element_at(F.col("_f"), 6)
+    tod = F.element_at(F.col("_f"), 7)
     ts = F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$") & tod.rlike(r"^\d{2}:\d{2}:\d{2}$"),
                 parse_wallclock(F.concat_ws(" ", date, tod), "yyyy-MM-dd HH:mm:ss"))
-    parsed = lines.select(F.col("user_dir").cast("long").alias("label"),
-                          F.size(fields).alias("_n"), lat.alias("lat"), lon.alias("lon"), ts.alias("ts"))
-    cond = ((F.col("_n") == 7) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-            & F.col("ts").isNotNull() & F.col("label").isNotNull())
+    typed = parsed.select("label", F.size("_f").alias("_n"), lat.alias("lat"), lon.alias("lon"), ts.alias("ts"))
+    ok = ((F.col("_n") == 7) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+          & F.col("ts").isNotNull() & F.col("label").isNotNull())
     if box is not None:
-        cond = cond & in_box("lat", "lon", box.south, box.north, box.west, box.east)
-    return parsed.filter(cond).select("label", "ts", "lat", "lon")
+        ok = ok & in_box("lat", "lon", box.south, box.north, box.west, box.east)
+    flagged = typed.select("label", "ts", "lat", "lon", F.coalesce(ok, F.lit(False)).alias("_ok"))
+    return flagged.filter(F.col("_ok")).drop("_ok")
 
 
 def clean_whitespace(lines: DataFrame, col: str = "line") -> DataFrame:

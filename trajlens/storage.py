@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 _ROOT = "trajlens"
+# Bumped whenever the stored layout of reusable results changes, so a run
+# never reads tables written in an older layout.
+LAYOUT_VERSION = 2
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -81,7 +84,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def param_key(params: Mapping[str, object]) -> str:
     """A folder name that spells every parameter, plus a short hash of the input location."""
-    parts = []
+    parts = [f"layout={LAYOUT_VERSION}"]
     for k in sorted(params):
         v = params[k]
         if k == "source":
@@ -122,7 +125,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def reuse_or_build(spark: SparkSession, name: str, params: Mapping[str, object],
-                   build: Callable[[], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+                   build: Callable[[], Mapping[str, DataFrame]],
+                   partition_by: Mapping[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
     """Read the tables of a complete earlier run with equal parameters, else build and store them.
 
     The folder spells every parameter; a run counts only once its marker is
@@ -137,6 +141,9 @@ def reuse_or_build(spark: SparkSession, name: str, params: Mapping[str, object],
     run = os.path.join(base, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}")
     tables = build()
     for t, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{t}")
+        writer = df.write.mode("errorifexists")
+        if partition_by and t in partition_by:
+            writer = writer.partitionBy(*partition_by[t])
+        writer.parquet(f"{run}/{t}")
     write_marker(spark, f"{run}/{COMPLETE_MARKER}", json.dumps(sorted(tables)))
     return {t: spark.read.parquet(f"{run}/{t}") for t in tables}
