@@ -6,7 +6,12 @@ from tests.jobs import job
 from tests.support import assert_same_rows, duck
 from trajlens.plans import reference_sql, reference_sql_names
 
-NAMES = reference_sql_names()
+# Jobs on the train/test split need users with ten trajectories, which the
+# smallest tables do not have; they are compared on the next scale.
+ON_SPLIT = {"split_trajectories", "filter_min_trajectories", "train_valid_test_split", "random_holdout",
+            "length_quantile", "ordinal_encode", "one_hot_encode", "encode_labels", "normalize_coords",
+            "denormalize_coords", "pad_sequences"}
+NAMES = [n for n in reference_sql_names() if n not in ON_SPLIT]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -15,6 +20,12 @@ def test_matches_reference_small(spark, sf_small, name):
     assert_same_rows(job(name)(spark, sf_small), ref)
 
 
+@pytest.mark.parametrize("name", sorted(ON_SPLIT))
+def test_split_jobs_match_reference(spark, sf_mid, name):
+    ref = duck(sf_mid).execute(reference_sql(name)).df()
+    assert_same_rows(job(name)(spark, sf_mid), ref)
+
+
 @pytest.mark.parametrize("name", ["build_trajectories", "ingest_all_sources", "join_region",
                                   "ingest_track_tree", "ingest_checkins", "ingest_sensor_log",
                                   "cell_transitions", "stream_user_week_counts"])

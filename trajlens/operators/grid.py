@@ -122,10 +122,13 @@ def frequency_logit(logs: DataFrame, eps: float = LOGIT_EPS) -> DataFrame:
 def home_cells(cells: DataFrame, night_hours: tuple[int, ...] = (22, 23, 0, 1, 2, 3, 4, 5)) -> DataFrame:
     """Each user's most visited night cell, ties to the smallest (row, col), with its share.
 
+    The hour comes from an ``hour`` column when the rows have one, else from ``ts``.
+
     Two partially aggregated group-bys: per (user, cell), then per user with
     a ``max`` over a struct, so a heavy user is combined map-side.
     """
-    night = cells.filter(F.hour("ts").isin(*night_hours))
+    hour = F.col("hour") if "hour" in cells.columns else F.hour("ts")
+    night = cells.filter(hour.isin(*night_hours))
     per_cell = night.groupBy("label", "cell_row", "cell_col").agg(F.count(F.lit(1)).alias("n"))
     best = F.max(F.struct("n", (-F.col("cell_row")).alias("nr"), (-F.col("cell_col")).alias("nc")))
     per_user = per_cell.groupBy("label").agg(best.alias("b"), F.sum("n").alias("total"))

@@ -184,3 +184,30 @@ def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
             ("scaler", tables["scaler"].count(), normed),
             ("length", 1, padded and int(params["T"]) == T)]
     return spark.createDataFrame(rows, "item string, n_rows bigint, same boolean")
+
+
+def synth_home_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a user's synthetic trajectories reveal their real night-time home cell.
+
+    Home cells (most visited night-time cell of the riverside grid) are found
+    for each test user on the real test trajectories and on their synthetic
+    copies from the stored generator.  One row per side pair: users with a
+    real home, users whose synthetic rows have one too, and the share of those
+    whose synthetic home equals the real one.
+    """
+    from trajlens.operators import grid as g
+    from trajlens.plans.grid import grid_of
+    from trajlens.plans.points import TRACE_BOX
+
+    grid = grid_of(spark, data_dir, TRACE_BOX)
+    real = g.home_cells(g.grid_assign(test_side(spark, data_dir), grid))
+    fake = g.home_cells(g.grid_assign(synth_predict(spark, data_dir), grid))
+    r = real.select("label", F.col("cell_row").alias("r_row"), F.col("cell_col").alias("r_col"))
+    f = fake.select("label", F.col("cell_row").alias("f_row"), F.col("cell_col").alias("f_col"))
+    both = r.join(f, "label", "left")
+    same = (F.col("r_row") == F.col("f_row")) & (F.col("r_col") == F.col("f_col"))
+    return both.agg(F.count(F.lit(1)).alias("users"),
+                    F.count("f_row").alias("users_with_synthetic_home"),
+                    F.sum(F.coalesce(same, F.lit(False)).cast("long")).alias("same_home"),
+                    (F.sum(F.coalesce(same, F.lit(False)).cast("double"))
+                     / F.greatest(F.count("f_row"), F.lit(1))).alias("share"))
