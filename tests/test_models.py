@@ -8,7 +8,7 @@ from trajlens.plans import modelling as md
 from trajlens.plans import privacy as pv
 
 
-def test_synthetic_rows_meet_the_generator_contract(spark, sf_mid):
+def test_synthetic_rows_keep_shape_range_and_vocabulary(spark, sf_mid):
     test = md.test_side(spark, sf_mid)
     train = md.train_side(spark, sf_mid)
     fake = pv.synth_generate(spark, sf_mid)

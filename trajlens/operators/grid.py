@@ -2,9 +2,10 @@
 
 Cells are counted from the box's north-east corner: ``cell_row`` grows
 southwards and ``cell_col`` westwards.  The row count is sized from the
-east-west extent and the column count from the north-south extent, as the
-original pipeline sizes them; rounding to the nearest cell admits points up
-to half a cell outside the box and gives ``n + 1`` cells per axis.
+east-west extent and the column count from the north-south extent, which
+keeps grids comparable with earlier exports of this layout; rounding to the
+nearest cell admits points up to half a cell outside the box and gives
+``n + 1`` cells per axis.
 """
 
 from __future__ import annotations

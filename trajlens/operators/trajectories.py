@@ -1,8 +1,9 @@
 """Points to user-week trajectories.
 
 A trajectory is one user's resampled points in one (year, week): the
-calendar year paired with the ISO week, as the original pipeline pairs them
-(``iso_year=True`` pairs the ISO year instead).  Steps:
+calendar year paired with the ISO week by default, so a week that spans New
+Year is cut in two and the last days of December can share a key with the
+first week of January (``iso_year=True`` pairs the ISO year instead).  Steps:
 
 1. resample: mean position per user, hour and time bucket (``resample_points``);
 2. key each row by (label, year, week) and number it in time order;
