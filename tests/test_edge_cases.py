@@ -250,3 +250,13 @@ def test_link_evaluation_counts_unseen_as_miss(spark):
     assert (r.n, r.unseen) == (2, 1)
     assert r.accuracy == 0.5 and r.top5_accuracy == 0.5
     assert r.loss == pytest.approx(math.log(2))
+
+
+def test_dense_rank_holds_without_exchange_reuse(spark):
+    keys = spark.range(2000).select((F.col("id") * 7919 % 2003).alias("k")).distinct()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.k: r.rank for r in dense_rank(keys, ["k"], "rank", num_partitions=9).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {k: i for i, k in enumerate(sorted(got))}
