@@ -43,3 +43,22 @@ def test_linker_beats_chance_and_restores(spark, sf_mid):
 
 def test_stored_state_restores_unchanged(spark, sf_mid):
     assert all(r.same for r in pv.model_save_restore(spark, sf_mid).collect())
+
+
+def test_cell_user_sketches_are_within_tolerance(spark, sf_mid):
+    from trajlens.plans import grid, measures
+    est = {(r.cell_row, r.cell_col): r.users for r in measures.approx_cell_users(spark, sf_mid).collect()}
+    cells = grid.trace_cells(spark, sf_mid)
+    exact = {(r.cell_row, r.cell_col): r.u for r in
+             cells.groupBy("cell_row", "cell_col").agg(F.count_distinct("label").alias("u")).collect()}
+    assert set(est) == set(exact)
+    for k, u in exact.items():
+        assert est[k] == u if u <= 10 else abs(est[k] - u) <= 0.05 * u
+
+
+def test_discriminator_reports_both_sides(spark, sf_mid):
+    rows = {r.side: r for r in pv.synth_discriminate(spark, sf_mid).collect()}
+    assert set(rows) == {"real", "synthetic", "mean"}
+    assert rows["mean"].n == rows["real"].n + rows["synthetic"].n
+    for r in rows.values():
+        assert 0 <= r.accuracy <= 1 and r.log_loss >= 0

@@ -53,8 +53,13 @@ def frequency_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.frequency_logit(g.frequency_log(g.cell_frequency(trace_cells(spark, data_dir))))
 
 
-def grid_export_all_users(spark: SparkSession, data_dir: str, mode: str = "errorifexists") -> DataFrame:
-    """Every sanitized phone-log reading on the lakeside grid, exported as a headed CSV."""
+def grid_export_all_users(spark: SparkSession, data_dir: str, mode: str = "errorifexists",
+                          path: str | None = None) -> DataFrame:
+    """Every sanitized phone-log reading on the lakeside grid, exported as a headed CSV.
+
+    With ``path`` the CSV goes there with ``mode`` (``overwrite`` or
+    ``append``); without it, to a new folder under the work folder.
+    """
     fixes = read_table(spark, data_dir, "sensor_fixes")
     records = read_table(spark, data_dir, "sensor_records")
     log = sensor.sanitize(fixes, records)
@@ -62,8 +67,8 @@ def grid_export_all_users(spark: SparkSession, data_dir: str, mode: str = "error
                           row_name="Row", col_name="Column")
     out = cells.select("UID", F.date_format("DateTime", "yyyy-MM-dd").alias("Date"),
                        F.date_format("DateTime", "HH:mm:ss").alias("Time"), "Row", "Column")
-    path = write_csv(out, "exports/grid_all_users", mode=mode)
-    return spark.read.option("header", True).schema(out.schema).csv(path)
+    target = write_csv(out, path or "exports/grid_all_users", mode=mode, fresh=path is None)
+    return spark.read.option("header", True).schema(out.schema).csv(target)
 
 
 def user_home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
