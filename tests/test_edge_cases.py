@@ -260,3 +260,14 @@ def test_dense_rank_holds_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert got == {k: i for i, k in enumerate(sorted(got))}
+
+
+def test_empty_split_is_stored_and_read_back(spark, sf_small):
+    # The smallest tables have no user with ten trajectories, so both sides
+    # of the split are empty; the stored split must still read back typed.
+    from trajlens.plans.modelling import split_trajectories
+    first = split_trajectories(spark, sf_small)
+    again = split_trajectories(spark, sf_small)
+    assert first.count() == 0 and again.count() == 0
+    assert first.schema == again.schema
+    assert "split" in first.columns

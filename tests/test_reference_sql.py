@@ -10,7 +10,7 @@ from trajlens.plans import reference_sql, reference_sql_names
 # smallest tables do not have; they are compared on the next scale.
 ON_SPLIT = {"split_trajectories", "filter_min_trajectories", "train_valid_test_split", "random_holdout",
             "length_quantile", "ordinal_encode", "one_hot_encode", "encode_labels", "normalize_coords",
-            "denormalize_coords", "pad_sequences"}
+            "denormalize_coords", "pad_sequences", "synth_fit"}
 NAMES = [n for n in reference_sql_names() if n not in ON_SPLIT]
 
 

@@ -21,12 +21,13 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMPLETE_MARKER = "_COMPLETE"
 _ROOT = "trajlens"
 # Bumped whenever the stored layout of reusable results changes, so a run
 # never reads tables written in an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -111,7 +112,7 @@ def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Dat
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -136,14 +137,22 @@ def reuse_or_build(spark: SparkSession, name: str, params: Mapping[str, object],
     for run in list_children(spark, base):
         marker = f"{run}/{COMPLETE_MARKER}"
         if path_exists(spark, marker):
-            names = json.loads(read_marker(spark, marker))
-            return {t: spark.read.parquet(f"{run}/{t}") for t in names}
+            schemas = json.loads(read_marker(spark, marker))
+            return {t: _read_table(spark, f"{run}/{t}", s) for t, s in schemas.items()}
     run = os.path.join(base, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}")
     tables = build()
+    schemas = {}
     for t, df in tables.items():
         writer = df.write.mode("errorifexists")
         if partition_by and t in partition_by:
             writer = writer.partitionBy(*partition_by[t])
         writer.parquet(f"{run}/{t}")
-    write_marker(spark, f"{run}/{COMPLETE_MARKER}", json.dumps(sorted(tables)))
-    return {t: spark.read.parquet(f"{run}/{t}") for t in tables}
+        schemas[t] = df.schema.json()
+    # The marker keeps each table's schema: an empty table partitioned by a
+    # column leaves no data files to infer a schema from.
+    write_marker(spark, f"{run}/{COMPLETE_MARKER}", json.dumps(schemas, sort_keys=True))
+    return {t: _read_table(spark, f"{run}/{t}", s) for t, s in schemas.items()}
+
+
+def _read_table(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
+    return spark.read.schema(StructType.fromJson(json.loads(schema_json))).parquet(path)
