@@ -110,19 +110,25 @@ def _span(lo: Column, hi: Column) -> Column:
     return F.when(span == 0, F.lit(1.0)).otherwise(span)
 
 
+def _ranges(scaler: DataFrame) -> dict[str, Column]:
+    """The scaler's four bounds as one scalar subquery: the one-row table is read once per plan."""
+    packed = scaler.select(F.struct("lat_min", "lat_max", "lon_min", "lon_max").alias("s")).scalar()
+    return {c: packed.getField(c) for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
+
+
 def normalize(df: DataFrame, scaler: DataFrame, lat: str = "lat", lon: str = "lon",
               out_lat: str = "lat_n", out_lon: str = "lon_n") -> DataFrame:
     """Min-max scale to [-1, 1] with the fitted ranges; no clipping, a zero range counts as 1."""
-    j = df.crossJoin(F.broadcast(scaler))
-    z_lat = F.lit(-1.0) + (F.col(lat) - F.col("lat_min")) * 2 / _span(F.col("lat_min"), F.col("lat_max"))
-    z_lon = F.lit(-1.0) + (F.col(lon) - F.col("lon_min")) * 2 / _span(F.col("lon_min"), F.col("lon_max"))
-    return j.withColumn(out_lat, z_lat).withColumn(out_lon, z_lon).drop(*scaler.columns)
+    r = _ranges(scaler)
+    z_lat = F.lit(-1.0) + (F.col(lat) - r["lat_min"]) * 2 / _span(r["lat_min"], r["lat_max"])
+    z_lon = F.lit(-1.0) + (F.col(lon) - r["lon_min"]) * 2 / _span(r["lon_min"], r["lon_max"])
+    return df.withColumn(out_lat, z_lat).withColumn(out_lon, z_lon)
 
 
 def denormalize(df: DataFrame, scaler: DataFrame, lat_n: str = "lat_n", lon_n: str = "lon_n",
                 out_lat: str = "lat", out_lon: str = "lon") -> DataFrame:
     """Inverse of ``normalize`` with the same zero-range rule."""
-    j = df.crossJoin(F.broadcast(scaler))
-    x_lat = F.col("lat_min") + (F.col(lat_n) + 1) * _span(F.col("lat_min"), F.col("lat_max")) / 2
-    x_lon = F.col("lon_min") + (F.col(lon_n) + 1) * _span(F.col("lon_min"), F.col("lon_max")) / 2
-    return j.withColumn(out_lat, x_lat).withColumn(out_lon, x_lon).drop(*scaler.columns)
+    r = _ranges(scaler)
+    x_lat = r["lat_min"] + (F.col(lat_n) + 1) * _span(r["lat_min"], r["lat_max"]) / 2
+    x_lon = r["lon_min"] + (F.col(lon_n) + 1) * _span(r["lon_min"], r["lon_max"]) / 2
+    return df.withColumn(out_lat, x_lat).withColumn(out_lon, x_lon)

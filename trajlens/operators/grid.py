@@ -86,11 +86,11 @@ def cell_frequency(cells: DataFrame) -> DataFrame:
     """Points per cell ``n`` (repeats count) and the largest count ``max_n`` on every row.
 
     The per-cell count is a partially aggregated hash aggregate; the maximum
-    is a one-row aggregate joined back as a broadcast.
+    is a scalar subquery over those counts.
     """
     counts = cells.groupBy("cell_row", "cell_col").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.agg(F.max("n").alias("max_n"))
-    return counts.crossJoin(F.broadcast(top))
+    top = counts.agg(F.max("n")).scalar()
+    return counts.withColumn("max_n", top)
 
 
 def frequency_matrix(counts: DataFrame, prefix: str = "c") -> DataFrame:

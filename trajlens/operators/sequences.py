@@ -23,29 +23,36 @@ def length_quantile(traj: DataFrame, q: float = DEFAULT_QUANTILE) -> DataFrame:
     week's bucket count bounds) before the running sum, so no step sees more
     than that histogram.
     """
+    cum, n, longest = _length_histogram(traj)
+    i = F.least(F.rint(n * F.lit(float(q))), n - 1).cast("long")
+    hit = cum.filter(F.col("cum") > i).agg(F.min("len").alias("T"), F.count(F.lit(1)).alias("_k"))
+    # No trajectories: no row, rather than a row of nulls.
+    return hit.filter(F.col("_k") > 0).select(
+        n.alias("n"), i.alias("i"), F.col("T").cast("int").alias("T"), longest.cast("int").alias("longest"))
+
+
+def _length_histogram(traj: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Running counts over the distinct lengths, with the total count and the longest length.
+
+    The histogram has one row per distinct length, which a week's bucket
+    count bounds, so its unpartitioned running sum stays small.  The total and
+    the longest length are scalar subqueries over it.
+    """
     lengths = traj.groupBy("tid").agg(F.count(F.lit(1)).alias("len"))
     hist = lengths.groupBy("len").agg(F.count(F.lit(1)).alias("c"))
     run = Window.orderBy("len").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("cum", F.sum("c").over(run))
-    total = hist.agg(F.sum("c").alias("n"), F.max("len").alias("longest"))
-    idx = F.least(F.rint(F.col("n") * F.lit(float(q))), F.col("n") - 1).cast("long")
-    pos = total.select("n", idx.alias("i"), "longest")
-    hit = cum.crossJoin(F.broadcast(pos)).filter(F.col("cum") > F.col("i"))
-    return hit.groupBy("n", "i", "longest").agg(F.min("len").cast("int").alias("T")).select(
-        "n", "i", "T", F.col("longest").cast("int").alias("longest"))
+    totals = hist.agg(F.struct(F.sum("c").alias("n"), F.max("len").alias("longest"))).scalar()
+    return cum, totals.getField("n"), totals.getField("longest")
 
 
 def length_quantiles(traj: DataFrame, qs: Sequence[float]) -> DataFrame:
     """Rows ``q, length`` for several quantiles from the same length histogram."""
-    lengths = traj.groupBy("tid").agg(F.count(F.lit(1)).alias("len"))
-    hist = lengths.groupBy("len").agg(F.count(F.lit(1)).alias("c"))
-    run = Window.orderBy("len").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("cum", F.sum("c").over(run))
-    total = hist.agg(F.sum("c").alias("n"))
-    qdf = hist.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
-    pos = qdf.crossJoin(total).select(
-        "q", F.least(F.rint(F.col("n") * F.col("q")), F.col("n") - 1).cast("long").alias("i"))
-    hit = cum.crossJoin(F.broadcast(pos)).filter(F.col("cum") > F.col("i"))
+    cum, n, _ = _length_histogram(traj)
+    qdf = traj.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
+    # One row per requested quantile: a caller-given list, small by construction.
+    pos = qdf.select("q", F.least(F.rint(n * F.col("q")), n - 1).cast("long").alias("i"))
+    hit = cum.join(F.broadcast(pos), F.col("cum") > F.col("i"), "inner")
     return hit.groupBy("q").agg(F.min("len").cast("int").alias("length"))
 
 

@@ -82,11 +82,10 @@ def random_holdout(traj: DataFrame, fraction_denominator: int = 8, seed: int = D
     """Exactly ``ceil(n / d)`` of the ``n`` tids, chosen without regard to user, get ``holdout``.
 
     The tids are ranked globally by their draw with the distributed rank, and
-    the threshold comes from a one-row count.
+    the threshold comes from a count taken as a scalar subquery.
     """
     pairs = trajectory_users(traj).withColumn("_h", draw_key(seed, "holdout", "tid"))
     ranked = dense_rank(pairs, ["_h", "tid"], "_r")
-    total = pairs.agg(F.count(F.lit(1)).alias("_n"))
-    k = F.ceil(F.col("_n") / F.lit(float(fraction_denominator)))
-    return (ranked.crossJoin(F.broadcast(total))
-            .select("tid", "label", (F.col("_r") < k).alias("holdout")))
+    n = ranked.agg(F.count(F.lit(1))).scalar()
+    k = F.ceil(n / F.lit(float(fraction_denominator)))
+    return ranked.select("tid", "label", (F.col("_r") < k).alias("holdout"))
