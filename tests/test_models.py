@@ -62,3 +62,25 @@ def test_discriminator_reports_both_sides(spark, sf_mid):
     assert rows["mean"].n == rows["real"].n + rows["synthetic"].n
     for r in rows.values():
         assert 0 <= r.accuracy <= 1 and r.log_loss >= 0
+
+
+def test_every_dataset_gives_typed_points(spark, sf_small):
+    from trajlens.plans.points import DATASETS, dataset_points
+    for dataset in DATASETS:
+        df = dataset_points(spark, sf_small, dataset)
+        assert df.columns == ["label", "ts", "lat", "lon"]
+        assert df.filter(F.col("label").isNull() | F.col("ts").isNull()).count() == 0
+    with pytest.raises(ValueError):
+        dataset_points(spark, sf_small, "nowhere")
+
+
+def test_dataset_report_lists_every_dataset_and_side(spark, sf_small):
+    from trajlens.plans.points import DATASETS
+    from trajlens.plans.privacy import reidentification_by_dataset
+    rows = reidentification_by_dataset(spark, sf_small).collect()
+    assert sorted((r.dataset, r.source) for r in rows) == sorted(
+        (d, s) for d in DATASETS for s in ("real", "synthetic"))
+    for r in rows:
+        assert r.n >= 0
+        if r.n:
+            assert 0 <= r.accuracy <= r.top5_accuracy <= 1

@@ -14,26 +14,27 @@ from trajlens.operators import sequences as sq
 from trajlens.operators import splits as sp
 from trajlens.operators.geohash import geohash_decode as decode_geohash
 from trajlens.operators.geohash import geohash_encode as encode_geohash
-from trajlens.plans.points import trace_point_table
+from trajlens.plans.points import dataset_points, trace_point_table
 from trajlens.operators.trajectories import to_trajectories
 from trajlens.storage import publish, reuse_or_build
 
 SPLIT_MIN_POINTS = 10
 
 
-def trajectories(spark: SparkSession, data_dir: str, min_points: int = SPLIT_MIN_POINTS) -> DataFrame:
-    return to_trajectories(trace_point_table(spark, data_dir), "10min", min_points)
+def trajectories(spark: SparkSession, data_dir: str, min_points: int = SPLIT_MIN_POINTS,
+                 dataset: str = "trace") -> DataFrame:
+    return to_trajectories(dataset_points(spark, data_dir, dataset), "10min", min_points)
 
 
 def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_trajectories: int = 10,
                 min_points: int = SPLIT_MIN_POINTS, resolution: str = "10min",
-                seed: int = sp.DEFAULT_SEED) -> DataFrame:
-    """The stored train/test split for these parameters, built on first use."""
-    params = dict(source=data_dir, test_size=test_size, min_trajectories=min_trajectories,
+                seed: int = sp.DEFAULT_SEED, dataset: str = "trace") -> DataFrame:
+    """The stored train/test split of one dataset for these parameters, built on first use."""
+    params = dict(source=data_dir, dataset=dataset, test_size=test_size, min_trajectories=min_trajectories,
                   min_points=min_points, resolution=resolution, seed=seed)
 
     def build():
-        traj = to_trajectories(trace_point_table(spark, data_dir), resolution, min_points)
+        traj = to_trajectories(dataset_points(spark, data_dir, dataset), resolution, min_points)
         return {"split": sp.stratified_split(traj, test_size, min_trajectories, seed)}
 
     # One write, one folder per side: a reader of one side scans only its folder.
@@ -42,12 +43,12 @@ def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_
     return t["split"].select(*cols)
 
 
-def train_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_table(spark, data_dir).filter(F.col("split") == "train").drop("split")
+def train_side(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
+    return split_table(spark, data_dir, dataset=dataset).filter(F.col("split") == "train").drop("split")
 
 
-def test_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_table(spark, data_dir).filter(F.col("split") == "test").drop("split")
+def test_side(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
+    return split_table(spark, data_dir, dataset=dataset).filter(F.col("split") == "test").drop("split")
 
 
 def split_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

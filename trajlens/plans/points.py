@@ -40,6 +40,25 @@ def track_point_table(spark: SparkSession, data_dir: str, box: str | None = TRAC
     return tracks.track_points(lines, read_box(spark, data_dir, box) if box else None)
 
 
+# Datasets a trajectory model can be trained on, each read inside its own box.
+DATASETS = ("trace", "sensor", "checkin", "track")
+
+
+def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
+    """Points ``label, ts, lat, lon`` of one dataset, as its ingest job keeps them."""
+    if dataset == "trace":
+        df = trace_point_table(spark, data_dir)
+    elif dataset == "sensor":
+        df = sensor_point_table(spark, data_dir)
+    elif dataset == "checkin":
+        df = checkin_point_table(spark, data_dir)
+    elif dataset == "track":
+        df = track_point_table(spark, data_dir)
+    else:
+        raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(DATASETS)}")
+    return df.select("label", "ts", "lat", "lon")
+
+
 def ingest_gps_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the GPS trace with its declared schema and store the fixes inside the city box."""
     return publish(trace_point_table(spark, data_dir), "points/trace")

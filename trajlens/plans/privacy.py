@@ -19,6 +19,7 @@ from trajlens.operators import splits as sp
 from trajlens.operators import synthesis as sy
 from trajlens.operators.persistence import load_model, save_model
 from trajlens.plans.modelling import split_table, test_side, train_side, trajectories
+from trajlens.plans.points import DATASETS
 from trajlens.sources.sinks import write_csv
 from trajlens.storage import param_key, path_exists, work_dir
 
@@ -30,8 +31,8 @@ def _model_path(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
                         param_key(dict(source=data_dir, **params)))
 
 
-def fit_generator_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | int]:
-    train = train_side(spark, data_dir)
+def fit_generator_state(spark: SparkSession, data_dir: str, dataset: str = "trace") -> dict[str, DataFrame | int]:
+    train = train_side(spark, data_dir, dataset)
     scaler = enc.fit_scaler(train)
     vocab = enc.fit_vocabulary(train)
     model = sy.fit_generator(enc.normalize(train, scaler))
@@ -55,11 +56,11 @@ def synth_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _generate(test_side(spark, data_dir), fit_generator_state(spark, data_dir))
 
 
-def stored_generator(spark: SparkSession, data_dir: str) -> str:
-    """Path of the stored generator, fitting and storing it on first use."""
-    path = _model_path(spark, "generator", data_dir, seed=SEED)
+def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace") -> str:
+    """Path of the stored generator of one dataset, fitting and storing it on first use."""
+    path = _model_path(spark, "generator", data_dir, dataset=dataset, seed=SEED)
     if not path_exists(spark, os.path.join(path, "manifest.json")):
-        st = fit_generator_state(spark, data_dir)
+        st = fit_generator_state(spark, data_dir, dataset)
         save_model(path, {"scaler": st["scaler"], "vocabulary": st["vocabulary"], "generator": st["generator"]},
                    params={"T": st["T"], "seed": SEED})
     return path
@@ -71,11 +72,11 @@ def synth_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["generator"].withColumn("T", F.lit(int(params["T"])))
 
 
-def synth_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def synth_predict(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
     """Restore the stored generator and write one synthetic trajectory per test trajectory as CSV."""
-    tables, params, _ = load_model(spark, stored_generator(spark, data_dir))
+    tables, params, _ = load_model(spark, stored_generator(spark, data_dir, dataset))
     state = dict(tables, T=int(params["T"]))
-    fake = _generate(test_side(spark, data_dir), state, int(params["seed"]))
+    fake = _generate(test_side(spark, data_dir, dataset), state, int(params["seed"]))
     path = write_csv(fake, "exports/synthetic")
     return spark.read.option("header", True).schema(fake.schema).csv(path)
 
@@ -87,11 +88,12 @@ def synth_discriminate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sy.discriminate(real, fake)
 
 
-def _link_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    tvt = sp.train_valid_test_split(split_table(spark, data_dir))
+def _link_sides(spark: SparkSession, data_dir: str,
+                dataset: str = "trace") -> tuple[DataFrame, DataFrame, DataFrame]:
+    tvt = sp.train_valid_test_split(split_table(spark, data_dir, dataset=dataset))
     train = tvt.filter(F.col("split") == "train").drop("split")
     valid = tvt.filter(F.col("split") == "valid").drop("split")
-    classes = enc.fit_classes(train_side(spark, data_dir))
+    classes = enc.fit_classes(train_side(spark, data_dir, dataset))
     return train, valid, classes
 
 
@@ -101,8 +103,8 @@ def _loss_table(spark: SparkSession, losses: dict) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, valid_loss double, chosen boolean")
 
 
-def _fit_and_store_linker(spark: SparkSession, data_dir: str, path: str) -> dict:
-    train, valid, classes = _link_sides(spark, data_dir)
+def _fit_and_store_linker(spark: SparkSession, data_dir: str, path: str, dataset: str = "trace") -> dict:
+    train, valid, classes = _link_sides(spark, data_dir, dataset)
     model, losses = lk.fit_linker(train, valid, classes)
     if not path_exists(spark, os.path.join(path, "manifest.json")):
         save_model(path, {"classes": classes}, params={"valid_loss": {str(k): v for k, v in losses.items()}},
@@ -115,15 +117,15 @@ def link_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The chosen model is stored for the predict and evaluate jobs unless one is stored already.
     """
-    path = _model_path(spark, "linker", data_dir, seed=SEED)
+    path = _model_path(spark, "linker", data_dir, dataset="trace", seed=SEED)
     return _loss_table(spark, _fit_and_store_linker(spark, data_dir, path))
 
 
-def stored_linker(spark: SparkSession, data_dir: str) -> str:
-    """Path of the stored linker, fitting and storing it on first use."""
-    path = _model_path(spark, "linker", data_dir, seed=SEED)
+def stored_linker(spark: SparkSession, data_dir: str, dataset: str = "trace") -> str:
+    """Path of the stored linker of one dataset, fitting and storing it on first use."""
+    path = _model_path(spark, "linker", data_dir, dataset=dataset, seed=SEED)
     if not path_exists(spark, os.path.join(path, "manifest.json")):
-        _fit_and_store_linker(spark, data_dir, path)
+        _fit_and_store_linker(spark, data_dir, path, dataset)
     return path
 
 
@@ -146,12 +148,12 @@ def link_evaluate_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.evaluate_scores(scores, tables["classes"])
 
 
-def reidentification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reidentification_report(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
     """Linking accuracy on real test trajectories against their synthetic copies."""
-    tables, _, pipes = load_model(spark, stored_linker(spark, data_dir))
+    tables, _, pipes = load_model(spark, stored_linker(spark, data_dir, dataset))
     classes, model = tables["classes"], pipes["linker"]
-    real = test_side(spark, data_dir)
-    fake = synth_predict(spark, data_dir)
+    real = test_side(spark, data_dir, dataset)
+    fake = synth_predict(spark, data_dir, dataset)
     out = None
     for source, df in (("real", real), ("synthetic", fake)):
         m = lk.evaluate_scores(lk.predict_scores(model, df, classes), classes)
@@ -160,6 +162,30 @@ def reidentification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def reidentification_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The re-identification report for every dataset, each with its own split, generator and linker.
+
+    One linker per dataset keeps each model's class count to that dataset's
+    users.  A dataset whose split has no training trajectories (no user with
+    enough of them) is reported with a zero trajectory count and null scores.
+    """
+    out = None
+    for dataset in DATASETS:
+        if train_side(spark, data_dir, dataset).isEmpty():
+            part = spark.createDataFrame([(dataset, side) for side in ("real", "synthetic")],
+                                         "dataset string, source string")
+            part = part.select("dataset", "source", F.lit(0).cast("long").alias("n"),
+                               F.lit(0).cast("long").alias("unseen"),
+                               F.lit(None).cast("double").alias("loss"),
+                               F.lit(None).cast("double").alias("accuracy"),
+                               F.lit(None).cast("double").alias("top5_accuracy"))
+        else:
+            rep = reidentification_report(spark, data_dir, dataset)
+            part = rep.select(F.lit(dataset).alias("dataset"), *rep.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted codes, scaler and sequence length, restore them in a new session, compare."""
     train = train_side(spark, data_dir)
