@@ -84,3 +84,17 @@ def test_dataset_report_lists_every_dataset_and_side(spark, sf_small):
         assert r.n >= 0
         if r.n:
             assert 0 <= r.accuracy <= r.top5_accuracy <= 1
+
+
+def test_split_is_stored_once_and_reused(spark, sf_mid):
+    # A second run with equal parameters reads the same stored files instead
+    # of building the split again; other parameters get their own split.
+    first = md.split_table(spark, sf_mid)
+    again = md.split_table(spark, sf_mid)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    other = md.split_table(spark, sf_mid, test_size=0.25)
+    assert not set(other.inputFiles()) & set(first.inputFiles())
+    per_user = (first.select("label", "tid", "split").distinct()
+                .groupBy("label").pivot("split", ["train", "test"]).count().collect())
+    assert per_user and all(r.test >= 1 and r.train >= 1 for r in per_user)
