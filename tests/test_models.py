@@ -98,3 +98,13 @@ def test_split_is_stored_once_and_reused(spark, sf_mid):
     per_user = (first.select("label", "tid", "split").distinct()
                 .groupBy("label").pivot("split", ["train", "test"]).count().collect())
     assert per_user and all(r.test >= 1 and r.train >= 1 for r in per_user)
+
+
+def test_concurrent_grid_equals_single_fits(spark, sf_mid):
+    from trajlens.operators import linking as lk
+    train, valid, classes = pv._link_sides(spark, sf_mid)
+    _, together = lk.fit_linker(train, valid, classes)
+    alone = {}
+    for reg in lk.REG_GRID:
+        alone.update(lk.fit_linker(train, valid, classes, reg_grid=(reg,))[1])
+    assert together == alone
