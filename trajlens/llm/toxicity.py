@@ -8,20 +8,21 @@ reads like toxic text; a calibrated curve turns the savings into a probability.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trajlens.llm.tables import read
 from trajlens.llm.words import text_bytes
 
 _WINDOW = 256
-_SIZES = (8, 12, 16, 24, 32, 64, 128, 256)     # strings in the toxic dictionary, the best by validation is used
+_SIZES = (8, 12, 16, 24, 32, 64, 128, 256)     # strings that the toxic dictionary may start from
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -85,15 +86,20 @@ class ToxicityModel:
     curve: np.ndarray
 
 
-def _typical_strings(sample: DataFrame) -> tuple[list[bytes], bytes]:
-    """Word beginnings over-represented in toxic texts, most telling first, and common ordinary words."""
-    totals = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    n_toxic, n_plain = (float(t or 0) for t in totals)
-    words = (sample.select("toxic", F.explode(F.array_distinct(F.split("text", r"[ \t\n\x0B\f\r]+"))).alias("word"))
-             .where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("p")))
-    plain = [r["word"].encode() for r in words.where(F.length("word") > 5).orderBy(F.desc("p"), "word").limit(400).collect()]
-    if not n_toxic or not n_plain:
-        return [], b" ".join(plain[::-1])
+def _dictionary(strings: Sequence[bytes]) -> bytes:
+    """Strings as they begin a word, best last; the zero byte keeps matches from running over two of them."""
+    return b"".join(b"\0 " + s for s in strings[::-1])
+
+
+def _word_table(sample: DataFrame) -> DataFrame:
+    """In how many toxic and in how many ordinary texts each word occurs: ``word``, ``t``, ``p``."""
+    words = F.explode(F.array_distinct(F.split("text", r"[ \t\n\x0B\f\r]+"))).alias("word")
+    return (sample.select("toxic", words).where("word <> ''").groupBy("word")
+            .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("p")))
+
+
+def _typical_beginnings(words: DataFrame, n_toxic: int, n_plain: int) -> list[str]:
+    """Word beginnings that toxic texts hold far more often than ordinary ones, most telling first."""
     begin = F.transform(F.sequence(F.lit(3), F.least(F.length("word") + 1, F.lit(12))),
                         lambda k: F.left(F.concat("word", F.lit(" ")), k))
     share = (F.col("t") + F.col("p")) / (n_toxic + n_plain)
@@ -103,48 +109,83 @@ def _typical_strings(sample: DataFrame) -> tuple[list[bytes], bytes]:
             .where((F.col("t") >= 5) & (F.col("t") / n_toxic > 4 * F.col("p") / n_plain))
             .withColumn("gain", surprise(F.col("t"), n_toxic) + surprise(F.col("p"), n_plain))
             .orderBy(F.desc("gain"), "text").limit(20 * _SIZES[-1]).collect())
+    seen = {r["text"]: r["t"] for r in told}
     chosen: list[str] = []
-    for r in told:
-        if not any(r["text"].startswith(c) or c.startswith(r["text"]) for c in chosen):
-            chosen.append(r["text"])
-    return [c.encode() for c in chosen[:_SIZES[-1]]], b" ".join(plain[::-1])
+    for text in seen:
+        # The longest continuation that is hardly rarer: a longer match saves more bytes.
+        while longer := max((c for c in seen if len(c) == len(text) + 1 and c.startswith(text)), key=seen.get, default=""):
+            if seen[longer] < 0.9 * seen[text]:
+                break
+            text = longer
+        if not any(text.startswith(c) or c.startswith(text) for c in chosen):
+            chosen.append(text)
+    return chosen[:_SIZES[-1]]
+
+
+def _savings_of(sample: DataFrame, ordinary: bytes, toxic: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Savings of each sampled text with each toxic dictionary, its label, and the half it belongs to."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.stack(savings(batch.column(1), ordinary, toxic), 1).reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.tolist(), pa.list_(pa.float64())),
+                                              batch.column(2)], ["toxic", "saved", "half"])
+    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int").alias("half")
+    rows = sample.select(F.col("toxic").cast("int").alias("toxic"), "text", half).mapInArrow(
+        measure, "toxic int, saved array<double>, half int").toPandas()
+    return (np.stack(rows["saved"]).reshape(len(rows), len(toxic), 3), rows["toxic"].to_numpy(float),
+            rows["half"].to_numpy())
+
+
+def _loss(x: np.ndarray, y: np.ndarray, half: np.ndarray) -> float:
+    """Log loss on one half of the texts of a curve fitted on the other."""
+    p = np.clip(_probability(x[half == 1], _fit_curve(x[half == 0], y[half == 0])), 1e-6, 1 - 1e-6)
+    t = y[half == 1]
+    return float(-np.mean(t * np.log(p) + (1 - t) * np.log(1 - p))) if len(t) else 0.0
 
 
 def train(labelled: DataFrame, max_texts: int = 4000) -> ToxicityModel:
     """Train on rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
     At most ``max_texts`` texts of each label are used, chosen by a hash of
-    ``doc_id``; rows with a null text or label are skipped.  How many strings
-    the toxic dictionary holds is decided on the half of the texts that the
-    curve was not fitted on.  Without examples of both labels every text gets
-    the share of toxic ones.
+    ``doc_id``; rows with a null text or label are skipped.  How many typical
+    strings the toxic dictionary starts from is decided on the half of the
+    texts that a trial curve was not fitted on.  It then also gets the common
+    words that begin with them, and the ordinary dictionary gets the ordinary
+    words that share pieces with them, so that shared pieces save nothing.
+    Without examples of both labels every text gets a low score.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
     pick = lambda label: usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     sample = pick(0).unionByName(pick(1)).repartition(F.xxhash64("doc_id")).persist()
-    strings, ordinary = _typical_strings(sample)
-    toxic = [b"".join(b" " + s for s in strings[:n][::-1]) for n in _SIZES if n <= len(strings)] or [b" "]
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.stack(savings(batch.column(1), ordinary, toxic), 1).reshape(batch.num_rows, -1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.tolist(), pa.list_(pa.float64())),
-                                              batch.column(2)], ["toxic", "saved", "fold"])
-    rows = sample.select(F.col("toxic").cast("int").alias("toxic"), "text",
-                         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int").alias("fold")).mapInArrow(
-        measure, "toxic int, saved array<double>, fold int").toPandas()
-    sample.unpersist()
-    if rows.empty:
-        return ToxicityModel(ordinary or b" ", b" ", np.array([0.0, 0.0, 0.0, -3.0]))
-    x = np.stack(rows["saved"]).reshape(len(rows), len(toxic), 3)
-    y, fold = rows["toxic"].to_numpy(float), rows["fold"].to_numpy()
-
-    def loss(i: int) -> float:
-        p = np.clip(_probability(x[fold == 1, i], _fit_curve(x[fold == 0, i], y[fold == 0])), 1e-6, 1 - 1e-6)
-        t = y[fold == 1]
-        return float(-np.mean(t * np.log(p) + (1 - t) * np.log(1 - p))) if len(t) else 0.0
-    best = min(range(len(toxic)), key=loss)
-    return ToxicityModel(ordinary or b" ", toxic[best], _fit_curve(x[:, best], y))
+    words = _word_table(sample).persist()
+    try:
+        n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+        common = words.where(F.length("word") > 5).orderBy(F.desc("p"), "word").limit(400)
+        ordinary = b" " + b" ".join(r["word"].encode() for r in common.collect()[::-1])
+        strings = _typical_beginnings(words, n[1], n[0]) if len(n) == 2 else []
+        if not strings:
+            return ToxicityModel(ordinary, b" ", np.array([0.0, 0.0, 0.0, -3.0]))
+        sizes = [k for k in _SIZES if k <= len(strings)] or [len(strings)]
+        x, y, half = _savings_of(sample, ordinary, [_dictionary([s.encode() for s in strings[:k]]) for k in sizes])
+        strings = strings[:min(zip(sizes, range(len(sizes))), key=lambda k: _loss(x[:, k[1]], y, half))[0]]
+
+        ended = F.concat("word", F.lit(" "))
+        begins = F.array_position(F.transform(F.array(*map(F.lit, strings)), lambda s: F.startswith(ended, s)), True)
+        nth = F.row_number().over(Window.partitionBy("_of").orderBy(F.desc("t"), "word"))
+        longer = (words.where("t >= 2").withColumn("_of", begins).where("_of > 0").withColumn("_nth", nth)
+                  .where(F.col("_nth") <= 10).orderBy("_of", "_nth").collect())
+        toxic = list(dict.fromkeys(strings + [r["word"] + " " for r in longer]))
+        pieces = {f" {s}"[i:i + 5] for s in toxic for i in range(len(s) - 3)}
+        alike = (words.where(F.col("p") / n[0] > F.col("t") / n[1])
+                 .where(F.concat(F.lit(" "), ended).rlike("|".join(re.escape(p) for p in sorted(pieces))))
+                 .orderBy(F.desc("p"), "word").limit(400).collect())
+        ordinary += _dictionary([(r["word"] + " ").encode() for r in alike])
+        extra = _dictionary([s.encode() for s in toxic])
+        x, y, _ = _savings_of(sample, ordinary, [extra])
+        return ToxicityModel(ordinary, extra, _fit_curve(x[:, 0], y))
+    finally:
+        words.unpersist()
+        sample.unpersist()
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
