@@ -178,7 +178,7 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> ToxicityModel:
         pieces = {f" {s}"[i:i + 5] for s in toxic for i in range(len(s) - 3)}
         alike = (words.where(F.col("p") / n[0] > F.col("t") / n[1])
                  .where(F.concat(F.lit(" "), ended).rlike("|".join(re.escape(p) for p in sorted(pieces))))
-                 .orderBy(F.desc("p"), "word").limit(400).collect())
+                 .orderBy(F.desc("p"), "word").limit(1500).collect())
         ordinary += _dictionary([(r["word"] + " ").encode() for r in alike])
         extra = _dictionary([s.encode() for s in toxic])
         x, y, _ = _savings_of(sample, ordinary, [extra])
