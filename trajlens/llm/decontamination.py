@@ -143,7 +143,7 @@ def _candidates(index: LatentIndex, words: Words, min_cosine: float) -> Iterator
     for a in range(0, len(feature), _STRETCH):
         part = index.words.take(feature[a:a + _STRETCH], axis=0)
         whole = len(part) // _BLOCK
-        blocks[a // _BLOCK + 1:a // _BLOCK + 1 + whole] = part[:whole * _BLOCK].reshape(whole, _BLOCK, -1).sum(1)
+        blocks[a // _BLOCK + 1:a // _BLOCK + 1 + whole] = part[:whole * _BLOCK].reshape(whole, _BLOCK, part.shape[1]).sum(1)
         if len(part) % _BLOCK:
             blocks[n] = part[whole * _BLOCK:].sum(0)
     for width in _WIDTHS:
