@@ -20,8 +20,7 @@ from trajlens.storage import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not likely to be toxic; the model learns from all labelled documents."""
-    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, read(spark, data_dir, "labels"))
     return docs.where(toxicity(F.col("text"), model) < 0.7)
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trajlens.llm import filters
 from trajlens.llm.tables import read
@@ -27,7 +28,7 @@ def _keys(text: Column, min_chars: int) -> Column:
     return F.array_distinct(F.filter(key, lambda k: F.length(k) >= min_chars))
 
 
-@F.pandas_udf("text string, dropped long")
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("dropped", T.LongType())]))
 def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Texts without the lines whose keys are listed, and how many lines went."""
     fold = str.maketrans(_UPPER, _LOWER)

@@ -48,10 +48,10 @@ def mod97(iban: Column) -> Column:
     """Whether an IBAN without blanks leaves 1 when divided by 97, letters counting 10 to 35."""
     turned = F.concat(F.substring(iban, F.lit(5), F.length(iban)), F.substring(iban, 1, 4))
 
-    def add(rest: Column, c: Column) -> Column:
-        code = F.ascii(c)
+    def add(rest: Column, i: Column) -> Column:
+        code = F.ascii(F.substring(turned, i, F.lit(1)))
         return F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), add) == 1
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,9 @@ from trajlens.llm.tables import read
 from trajlens.llm.words import text_bytes
 
 _WINDOW = 256
+# A window that hardly shrinks is stored as it is, which would hide small savings.  Every window therefore
+# begins with these bytes, which both dictionaries hold.
+_OPENING = bytes(range(128, 160))
 _SIZES = (8, 12, 16, 24, 32, 64, 128, 256)     # strings that the toxic dictionary may start from
 
 
@@ -30,7 +33,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     how = zstandard.ZstdCompressionParameters(
         window_log=17, chain_log=6, hash_log=15, search_log=1, min_match=5, target_length=1,
         strategy=zstandard.STRATEGY_FAST, write_content_size=0, write_checksum=0, write_dict_id=0)
-    words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words = zstandard.ZstdCompressionDict(content + _OPENING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     words.precompute_compress(compression_params=how)
     return zstandard.ZstdCompressor(compression_params=how, dict_data=words)
 
@@ -50,11 +53,13 @@ def savings(texts: pa.Array, ordinary: bytes, toxic: Sequence[bytes]) -> list[np
     length = np.minimum(_WINDOW, size[row] - start)
     if not len(row):
         return [np.zeros((len(size), 3)) for _ in toxic]
-    windows = np.stack([start + bounds[row], length], 1).astype(np.uint64)
-    whole = data.tobytes()
-    plain, out = _lengths(_compressor(ordinary), whole, windows), []
+    begin, whole = (start + bounds[row]).tolist(), data.tobytes()
+    opened = b"".join([_OPENING + whole[a:a + n] for a, n in zip(begin, length.tolist())])
+    length = length + len(_OPENING)
+    windows = np.stack([np.cumsum(length) - length, length], 1).astype(np.uint64)
+    plain, out = _lengths(_compressor(ordinary), opened, windows), []
     for extra in toxic:
-        saved = np.maximum(0, plain - _lengths(_compressor(ordinary + extra), whole, windows))
+        saved = np.maximum(0, plain - _lengths(_compressor(ordinary + extra), opened, windows))
         most = np.zeros(len(size))
         np.maximum.at(most, row, saved)
         out.append(np.stack([1000 * np.bincount(row, saved, len(size)) / np.maximum(size, _WINDOW),
@@ -143,24 +148,27 @@ def _loss(x: np.ndarray, y: np.ndarray, half: np.ndarray) -> float:
     return float(-np.mean(t * np.log(p) + (1 - t) * np.log(1 - p))) if len(t) else 0.0
 
 
-def train(labelled: DataFrame, max_texts: int = 4000) -> ToxicityModel:
-    """Train on rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> ToxicityModel:
+    """Train on the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_texts`` texts of each label are used, chosen by a hash of
-    ``doc_id``; rows with a null text or label are skipped.  How many typical
+    At most ``max_texts`` documents of each label are used, chosen by a hash of
+    ``doc_id``; so few ids are broadcast, and the documents are not shuffled.
+    Null texts and labels are skipped.  How many typical
     strings the toxic dictionary starts from is decided on the half of the
     texts that a trial curve was not fitted on.  It then also gets the common
     words that begin with them, and the ordinary dictionary gets the ordinary
     words that share pieces with them, so that shared pieces save nothing.
     Without examples of both labels every text gets a low score.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    pick = lambda label: usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    sample = pick(0).unionByName(pick(1)).repartition(F.xxhash64("doc_id")).persist()
+    pick = lambda label: (labels.where(F.col("toxic") == label).select("doc_id", "toxic").distinct()
+                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
+    chosen = F.broadcast(pick(0).unionByName(pick(1)))
+    sample = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").persist()
     words = _word_table(sample).persist()
     try:
         n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-        common = words.where(F.length("word") > 5).orderBy(F.desc("p"), "word").limit(400)
+        plain = F.col("p") * n.get(1, 1) > F.col("t") * n.get(0, 1)
+        common = words.where(plain & (F.length("word") > 5)).orderBy(F.desc("p"), "word").limit(400)
         ordinary = b" " + b" ".join(r["word"].encode() for r in common.collect()[::-1])
         strings = _typical_beginnings(words, n[1], n[0]) if len(n) == 2 else []
         if not strings:
@@ -176,7 +184,7 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> ToxicityModel:
                   .where(F.col("_nth") <= 10).orderBy("_of", "_nth").collect())
         toxic = list(dict.fromkeys(strings + [r["word"] + " " for r in longer]))
         pieces = {f" {s}"[i:i + 5] for s in toxic for i in range(len(s) - 3)}
-        alike = (words.where(F.col("p") / n[0] > F.col("t") / n[1])
+        alike = (words.where(plain)
                  .where(F.concat(F.lit(" "), ended).rlike("|".join(re.escape(p) for p in sorted(pieces))))
                  .orderBy(F.desc("p"), "word").limit(1500).collect())
         ordinary += _dictionary([(r["word"] + " ").encode() for r in alike])
@@ -208,6 +216,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, learnt from the labelled documents that are not held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = docs.withColumn("score", toxicity(F.col("text"), train(docs.join(labels, "doc_id"))))
+    scored = docs.withColumn("score", toxicity(F.col("text"), train(docs, labels)))
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
