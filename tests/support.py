@@ -23,10 +23,10 @@ def make_spark():
              .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
              .config("spark.sql.shuffle.partitions", "8").config("spark.sql.session.timeZone", "UTC")
              .config("spark.driver.memory", "4g")
+             # A new folder each time: results stored by earlier code must not be read back.
+             .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trajlens-test-"))
              .getOrCreate())
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trajlens-test-"))
     return spark
 
 

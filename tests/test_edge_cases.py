@@ -271,3 +271,42 @@ def test_empty_split_is_stored_and_read_back(spark, sf_small):
     assert first.count() == 0 and again.count() == 0
     assert first.schema == again.schema
     assert "split" in first.columns
+
+
+def test_date_and_time_texts_do_not_depend_on_the_session_zone(spark):
+    from trajlens.functions.time import date_text, time_text
+    row = spark.sql("select timestamp_ntz'2024-03-31 02:30:00' as ts")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")        # 02:30 does not exist there on that day
+    try:
+        assert tuple(row.select(date_text(row.ts), time_text(row.ts)).first()) == ("2024-03-31", "02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_labels_without_classes_are_empty_arrays(spark):
+    from pyspark.sql import functions as F
+    from trajlens.operators.encoders import one_hot
+    assert spark.range(1).select(one_hot(F.lit(None).cast("int"), 0).alias("t")).first()["t"] == []
+
+
+def test_delimited_text_keeps_blanks(spark, tmp_path):
+    from trajlens.sources.delimited import scan_delimited, write_delimited
+    rows = spark.createDataFrame([(" a ", 1), ("b ", 2)], "t string, n long")
+    write_delimited(rows, str(tmp_path / "x"))
+    assert sorted(map(tuple, scan_delimited(spark, str(tmp_path / "x"), ["t", "n"], ["string", "long"]).collect())) \
+        == [(" a ", 1), ("b ", 2)]
+
+
+def test_changed_input_has_another_version_and_a_stopped_save_is_no_obstacle(spark, tmp_path):
+    from trajlens.operators.persistence import load_model, save_model
+    from trajlens.storage import input_version
+    folder = str(tmp_path / "in")
+    spark.range(3).write.parquet(folder)
+    before = input_version(spark, folder)
+    spark.range(5).write.mode("append").parquet(folder)
+    assert input_version(spark, folder) != before
+    model = str(tmp_path / "model")
+    spark.range(1).write.parquet(f"{model}/run-stopped/tables/a")
+    save_model(model, {"a": spark.range(4)})
+    assert load_model(spark, model)[0]["a"].count() == 4

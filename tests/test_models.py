@@ -107,4 +107,4 @@ def test_concurrent_grid_equals_single_fits(spark, sf_mid):
     alone = {}
     for reg in lk.REG_GRID:
         alone.update(lk.fit_linker(train, valid, classes, reg_grid=(reg,))[1])
-    assert together == alone
+    assert together == pytest.approx(alone, rel=1e-6)

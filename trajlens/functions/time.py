@@ -122,3 +122,13 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
 def iso_year(ts: Column) -> Column:
     """ISO week-numbering year: the year of the Thursday of the time's ISO week."""
     return F.year(F.date_add(F.to_date(ts), 3 - F.weekday(ts)))
+
+
+def date_text(ts: Column) -> Column:
+    """``yyyy-MM-dd`` of a zone-free time, whatever the session's time zone."""
+    return F.left(ts.cast("string"), F.lit(10))
+
+
+def time_text(ts: Column) -> Column:
+    """``HH:mm:ss`` of a zone-free time, whatever the session's time zone."""
+    return F.substring(ts.cast("string"), 12, 8)

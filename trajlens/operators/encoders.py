@@ -68,6 +68,8 @@ def encode_ordinal(df: DataFrame, vocab: DataFrame, features: Sequence[str] = CA
 
 def one_hot(code: Column, k: int) -> Column:
     """Indicator array of length ``k`` with 1 at ``code`` (0-based); all zeros for a null code."""
+    if k == 0:
+        return F.expr("cast(array() as array<int>)")
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                        lambda i: F.coalesce((i == code).cast("int"), F.lit(0)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trajlens.functions.time import date_text, time_text
 from trajlens.operators import grid as g
 from trajlens.operators.trajectories import to_trajectories
 from trajlens.plans.points import SENSOR_BOX, TRACE_BOX, trace_point_table
@@ -65,8 +66,8 @@ def grid_export_all_users(spark: SparkSession, data_dir: str, mode: str = "error
     log = sensor.sanitize(fixes, records)
     cells = g.grid_assign(log, grid_of(spark, data_dir, SENSOR_BOX), lat="Latitude", lon="Longitude",
                           row_name="Row", col_name="Column")
-    out = cells.select("UID", F.date_format("DateTime", "yyyy-MM-dd").alias("Date"),
-                       F.date_format("DateTime", "HH:mm:ss").alias("Time"), "Row", "Column")
+    out = cells.select("UID", date_text(F.col("DateTime")).alias("Date"),
+                       time_text(F.col("DateTime")).alias("Time"), "Row", "Column")
     target = write_csv(out, path or "exports/grid_all_users", mode=mode, fresh=path is None)
     return spark.read.option("header", True).schema(out.schema).csv(target)
 

@@ -16,7 +16,7 @@ from trajlens.operators.geohash import geohash_decode as decode_geohash
 from trajlens.operators.geohash import geohash_encode as encode_geohash
 from trajlens.plans.points import dataset_points, trace_point_table
 from trajlens.operators.trajectories import to_trajectories
-from trajlens.storage import publish, reuse_or_build
+from trajlens.storage import input_version, publish, reuse_or_build
 
 SPLIT_MIN_POINTS = 10
 
@@ -30,7 +30,7 @@ def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_
                 min_points: int = SPLIT_MIN_POINTS, resolution: str = "10min",
                 seed: int = sp.DEFAULT_SEED, dataset: str = "trace") -> DataFrame:
     """The stored train/test split of one dataset for these parameters, built on first use."""
-    params = dict(source=data_dir, dataset=dataset, test_size=test_size, min_trajectories=min_trajectories,
+    params = dict(source=input_version(spark, data_dir), dataset=dataset, test_size=test_size, min_trajectories=min_trajectories,
                   min_points=min_points, resolution=resolution, seed=seed)
 
     def build():

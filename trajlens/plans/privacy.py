@@ -21,14 +21,14 @@ from trajlens.operators.persistence import load_model, save_model
 from trajlens.plans.modelling import split_table, test_side, train_side, trajectories
 from trajlens.plans.points import DATASETS
 from trajlens.sources.sinks import write_csv
-from trajlens.storage import param_key, path_exists, work_dir
+from trajlens.storage import input_version, param_key, path_exists, work_dir
 
 SEED = 11
 
 
 def _model_path(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
     return os.path.join(work_dir(spark), "trajlens", "models", kind,
-                        param_key(dict(source=data_dir, **params)))
+                        param_key(dict(source=input_version(spark, data_dir), **params)))
 
 
 def fit_generator_state(spark: SparkSession, data_dir: str, dataset: str = "trace") -> dict[str, DataFrame | int]:
@@ -236,4 +236,4 @@ def synth_home_leak(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count("f_row").alias("users_with_synthetic_home"),
                     F.sum(F.coalesce(same, F.lit(False)).cast("long")).alias("same_home"),
                     (F.sum(F.coalesce(same, F.lit(False)).cast("double"))
-                     / F.greatest(F.count("f_row"), F.lit(1))).alias("share"))
+                     / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajlens.functions.time import from_epoch_seconds
+from trajlens.functions.time import date_text, from_epoch_seconds, time_text
 from trajlens.operators.bbox import filter_bbox as box_filter
 from trajlens.plans.points import SENSOR_BOX
 from trajlens.sources import sensor
@@ -38,5 +38,5 @@ def epoch_to_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record epoch seconds as a UTC time with ``Date`` and ``Time`` texts."""
     recs = read_table(spark, data_dir, "sensor_records")
     ts = from_epoch_seconds(F.col("time"))
-    return recs.select("rid", ts.alias("ts"), F.date_format(ts, "yyyy-MM-dd").alias("Date"),
-                       F.date_format(ts, "HH:mm:ss").alias("Time"))
+    return recs.select("rid", ts.alias("ts"), date_text(ts).alias("Date"),
+                       time_text(ts).alias("Time"))

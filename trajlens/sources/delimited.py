@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trajlens.functions.time import parse_wallclock
+from trajlens.functions.time import date_text, parse_wallclock, time_text
 
 _TYPES = {"bigint": T.LongType(), "long": T.LongType(), "int": T.IntegerType(), "integer": T.IntegerType(),
           "double": T.DoubleType(), "float": T.FloatType(), "string": T.StringType(),
@@ -27,16 +27,17 @@ def scan_delimited(spark: SparkSession, path: str, names: Sequence[str], types:
 
 def write_delimited(df: DataFrame, path: str, delimiter: str = "\t") -> None:
     """Write headerless delimited text, nulls as empty fields."""
-    df.write.mode("errorifexists").option("sep", delimiter).option("header", False).csv(path)
+    (df.write.mode("errorifexists").option("sep", delimiter).option("header", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_points_csv(points: DataFrame, path: str, split_time: bool = True) -> None:
     """Write points with a header: ``label,date,time,lat,lon`` or ``label,datetime,lat,lon``."""
     if split_time:
-        out = points.select("label", F.date_format("ts", "yyyy-MM-dd").alias("date"),
-                            F.date_format("ts", "HH:mm:ss").alias("time"), "lat", "lon")
+        out = points.select("label", date_text(F.col("ts")).alias("date"),
+                            time_text(F.col("ts")).alias("time"), "lat", "lon")
     else:
-        out = points.select("label", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("datetime"), "lat", "lon")
+        out = points.select("label", F.left(F.col("ts").cast("string"), F.lit(19)).alias("datetime"), "lat", "lon")
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 

@@ -14,7 +14,7 @@ def write_user_month(points: DataFrame, path: str) -> None:
     writes a contiguous run of folders (few files per folder) and a heavy
     user's months are spread over several tasks.
     """
-    staged = points.withColumn("month", F.date_format("ts", "yyyy_MM"))
+    staged = points.withColumn("month", F.translate(F.left(F.col("ts").cast("string"), F.lit(7)), "-", "_"))
     n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (staged.repartitionByRange(n, "label", "month", "ts")
      .write.mode("errorifexists").partitionBy("label", "month").parquet(path))

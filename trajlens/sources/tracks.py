@@ -40,7 +40,7 @@ def track_points(lines: DataFrame, box: Box | None = None) -> DataFrame:
     flag come out of one projection, so the filter tests one column instead
     of repeating the parse in each condition.
     """
-    text = F.trim(F.col("line"), F.lit(" \t\r\n\f\u000b"))
+    text = F.regexp_replace("line", f"^{_WS_RUN}|{_WS_RUN}$", "")
     fields = F.split(text, ",", -1)
     parsed = lines.select(F.col("user_dir").cast("long").alias("label"), fields.alias("_f"))
     lat = F.element_at(F.col("_f"), 1).try_cast("double")

@@ -27,7 +27,7 @@ COMPLETE_MARKER = "_COMPLETE"
 _ROOT = "trajlens"
 # Bumped whenever the stored layout of reusable results changes, so a run
 # never reads tables written in an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -83,8 +83,18 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """The folder with the paths, sizes and times of its files, so that changed input has another key."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join([path, *sorted(found)])
+
+
 def param_key(params: Mapping[str, object]) -> str:
-    """A folder name that spells every parameter, plus a short hash of the input location."""
+    """A folder name that spells every parameter, plus a short hash of the input."""
     parts = [f"layout={LAYOUT_VERSION}"]
     for k in sorted(params):
         v = params[k]

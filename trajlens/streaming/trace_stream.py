@@ -17,8 +17,6 @@ left off.  The result does not depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ from trajlens.storage import path_exists
 
 POINT_KEY = ["label", "ts", "lat", "lon"]
 WEEK_KEY = ["label", "year", "week"]
+STORED_POINTS = "label long, ts timestamp_ntz, lat double, lon double, day date"
 
 
 def read_trace_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -43,24 +42,20 @@ def read_trace_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.option("sep", "\t").option("header", False).csv(path)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    if path_exists(spark, os.path.join(path, "_SUCCESS")) or path_exists(spark, path):
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # an empty folder has no schema yet
-            return None
-    return None
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The point table; a table that has no file yet reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_POINTS)
+    return spark.read.schema(STORED_POINTS).parquet(path)
 
 
 def merge_points(batch: DataFrame, table_path: str, box: Box | None) -> None:
     """Append the batch's distinct valid points that the table does not hold yet."""
     spark = batch.sparkSession
     pts = trace_points(batch, box).dropDuplicates(POINT_KEY).withColumn("day", F.to_date("ts"))
-    stored = _stored(spark, table_path)
-    if stored is not None:
-        days = pts.select("day").distinct()
-        existing = stored.join(days, "day", "left_semi").select(*POINT_KEY, "day")
-        pts = pts.join(existing, POINT_KEY + ["day"], "left_anti")
+    days = pts.select("day").distinct()
+    existing = _stored(spark, table_path).join(days, "day", "left_semi").select(*POINT_KEY, "day")
+    pts = pts.join(existing, POINT_KEY + ["day"], "left_anti")
     pts.write.mode("append").partitionBy("day").parquet(table_path)
 
 
@@ -87,7 +82,10 @@ def stream_points(spark: SparkSession, source: str, table_path: str, checkpoint:
         # whether its rows were new or repeats, so a replay writes the same values.
         touched = (trace_points(batch, box)
                    .select("label", F.year("ts").alias("year"), F.weekofyear("ts").alias("week")).distinct())
-        stored = bs.read.parquet(table_path).withColumn("year", F.year("ts")).withColumn("week", F.weekofyear("ts"))
+        monday = F.to_date(F.date_trunc("week", "ts"))
+        days = trace_points(batch, box).select(F.explode(F.sequence(monday, F.date_add(monday, 6))).alias("day"))
+        recent = _stored(bs, table_path).join(days.distinct(), "day", "left_semi")   # reads these days' folders only
+        stored = recent.withColumn("year", F.year("ts")).withColumn("week", F.weekofyear("ts"))
         affected = stored.join(touched, WEEK_KEY, "left_semi").select(*POINT_KEY)
         snap = week_counts(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
         snap.write.mode("append").parquet(counts_path)
@@ -98,7 +96,7 @@ def stream_points(spark: SparkSession, source: str, table_path: str, checkpoint:
 
 
 def read_points(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*POINT_KEY)
+    return _stored(spark, table_path).select(*POINT_KEY)
 
 
 def read_week_counts(spark: SparkSession, counts_path: str) -> DataFrame:
