@@ -102,8 +102,14 @@ def resample(docs: DataFrame, target: DataFrame, keep: float = 0.8, sharpness: f
     return dense_rank(noisy, ["_order", "doc_id"], "_rank").where(F.col("_rank") < chosen).select("doc_id", "log_weight")
 
 
-def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four fifths of all documents, sampled towards those labelled as good quality."""
+def quality_sample(spark: SparkSession, data_dir: str, max_labelled: int = 20_000) -> DataFrame:
+    """Four fifths of all documents, sampled towards those labelled as good quality.
+
+    The target model is counted over at most ``max_labelled`` good documents,
+    chosen by a hash of ``doc_id``: so few ids are broadcast, and no text is
+    shuffled.  The raw model is counted over all documents.
+    """
     docs = read(spark, data_dir, "documents")
-    good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return resample(docs, docs.join(good, "doc_id", "left_semi"))
+    good = (read(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    return resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
