@@ -1,11 +1,15 @@
 """Generator, linker and stored state on the sf0.01 tables."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from trajlens.operators import encoders as enc
+from trajlens.operators import linking as lk
 from trajlens.plans import modelling as md
 from trajlens.plans import privacy as pv
+from trajlens.sources.sinks import write_csv
 
 
 def test_synthetic_rows_keep_shape_range_and_vocabulary(spark, sf_mid):
@@ -100,11 +104,74 @@ def test_split_is_stored_once_and_reused(spark, sf_mid):
     assert per_user and all(r.test >= 1 and r.train >= 1 for r in per_user)
 
 
-def test_concurrent_grid_equals_single_fits(spark, sf_mid):
-    from trajlens.operators import linking as lk
-    train, valid, classes = pv._link_sides(spark, sf_mid)
-    _, together = lk.fit_linker(train, valid, classes)
-    alone = {}
-    for reg in lk.REG_GRID:
-        alone.update(lk.fit_linker(train, valid, classes, reg_grid=(reg,))[1])
-    assert together == pytest.approx(alone, rel=1e-6)
+def _steps(spark, rows):
+    return spark.createDataFrame(rows, "label long, tid long, lat double, lon double, weekday int, hour int")
+
+
+def test_table_scores_equal_array_scores(spark):
+    # Two ways to the same measures: sums over shared tokens only, and arrays over all users.
+    rows = [(u, 10 * u + t, 40.0 + 0.05 * (u % 3) + 0.002 * i, 20.0, t % 7, (3 * i) % 24)
+            for u in range(7) for t in range(3) for i in range(4)]
+    train = _steps(spark, [r for r in rows if r[1] % 10 < 2])
+    classes = enc.fit_classes(train)
+    model = lk.fit_linker(train, train.limit(0), classes)
+    far = (3, 900, -10.0, -10.0, 1, 1)           # shares no token with anyone
+    stranger = (99, 901, 40.0, 20.0, 1, 1)       # a user the model does not know
+    test = _steps(spark, [r for r in rows if r[1] % 10 == 2] + [far, stranger])
+    scores = lk.predict_scores(model, test)
+    for r in scores.collect():
+        assert len(r.probability) == 7 and sum(r.probability) == pytest.approx(1.0)
+    assert {r.tid: r.prediction for r in scores.collect()}[900] == 0
+    fast, slow = lk.evaluate(model, test).first(), lk.evaluate_scores(scores, classes).first()
+    assert fast.n == 9 and fast.unseen == 1
+    assert tuple(fast) == pytest.approx(tuple(slow))
+
+
+def test_no_token_is_dropped_and_weights_match_counts(spark):
+    train = _steps(spark, [(1, 1, 40.0, 20.0, 0, 0), (1, 1, 41.0, 20.0, 0, 0), (2, 2, 40.0, 20.0, 0, 0)])
+    counts = lk.token_counts(train, ["label"])
+    model = lk.fit_linker(train, train.limit(0), enc.fit_classes(train))
+    assert model.weights.count() == counts.count()
+    mix = model.trials.where("chosen").first().mix
+    seen = {(r.label, r.token): r.n for r in counts.collect()}
+    total = sum(seen.values())
+    for r in model.weights.collect():
+        own = seen[r.code + 1, r.token] / sum(n for (u, _), n in seen.items() if u == r.code + 1)
+        everyone = sum(n for (_, t), n in seen.items() if t == r.token) / total
+        assert r.weight / 2 ** 32 == pytest.approx(math.log(1 + mix * own / everyone))
+
+
+def test_files_of_a_folder_are_scored_apart(spark, tmp_path):
+    train = _steps(spark, [(u, u, 40.0 + u, 20.0, 0, 0) for u in range(3)])
+    model = lk.fit_linker(train, train.limit(0), enc.fit_classes(train))
+    write_csv(train, f"{tmp_path}/same.csv", fresh=False)
+    write_csv(train.withColumn("label", F.col("label") + 50), f"{tmp_path}/others.csv", fresh=False)
+    write_csv(train.limit(0), f"{tmp_path}/none.csv", fresh=False)
+    got = {r.file: r for r in pv.score_files(spark, str(tmp_path), model).collect()}
+    assert (got["same"].n, got["same"].unseen, got["same"].accuracy) == (3, 0, 1.0)
+    assert (got["others"].n, got["others"].unseen, got["others"].accuracy, got["others"].loss) == (3, 3, 0.0, None)
+    assert (got["none"].n, got["none"].accuracy) == (0, None)
+
+
+def test_regions_know_only_their_own_users(spark, sf_mid):
+    rows = {r.region: r for r in pv.link_by_region(spark, sf_mid).collect()}
+    assert len(rows) == 6 and any(r.n for r in rows.values())
+    for r in rows.values():
+        assert (r.accuracy is None) == (r.n == 0) == (r.users == 0)
+        if r.n:
+            assert 0 <= r.accuracy <= r.top5_accuracy <= 1 and r.loss >= 0
+            assert r.users > 5 or r.top5_accuracy == 1
+
+
+def test_category_report_uses_one_split(spark, sf_mid):
+    rows = {r.with_category: r for r in pv.venue_category_leak(spark, sf_mid).collect()}
+    assert set(rows) == {False, True}
+    assert (rows[True].n, rows[True].users) == (rows[False].n, rows[False].users)
+
+
+def test_second_split_run_changes_nothing(spark, sf_mid):
+    rows = md.split_reuse_check(spark, sf_mid).collect()
+    assert rows
+    for r in rows:
+        n = r.train_tids + r.test_tids
+        assert r.changed == 0 and n >= 10 and r.test_tids == min(max(math.floor(n * 0.2 + 0.5), 1), n - 1)

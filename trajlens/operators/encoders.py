@@ -134,3 +134,9 @@ def denormalize(df: DataFrame, scaler: DataFrame, lat_n: str = "lat_n", lon_n: s
     x_lat = r["lat_min"] + (F.col(lat_n) + 1) * _span(r["lat_min"], r["lat_max"]) / 2
     x_lon = r["lon_min"] + (F.col(lon_n) + 1) * _span(r["lon_min"], r["lon_max"]) / 2
     return df.withColumn(out_lat, x_lat).withColumn(out_lon, x_lon)
+
+
+def clip(df: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Coordinates moved into the fitted ranges, which matters where a range is a single value."""
+    r = _ranges(scaler)
+    return df.withColumns({c: F.least(F.greatest(F.col(c), r[f"{c}_min"]), r[f"{c}_max"]) for c in ("lat", "lon")})

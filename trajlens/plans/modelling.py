@@ -6,6 +6,8 @@ needs its train or test side, so all of them see the same split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,27 +30,32 @@ def trajectories(spark: SparkSession, data_dir: str, min_points: int = SPLIT_MIN
 
 def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_trajectories: int = 10,
                 min_points: int = SPLIT_MIN_POINTS, resolution: str = "10min",
-                seed: int = sp.DEFAULT_SEED, dataset: str = "trace") -> DataFrame:
-    """The stored train/test split of one dataset for these parameters, built on first use."""
+                seed: int = sp.DEFAULT_SEED, dataset: str = "trace", extras: Sequence[str] = ()) -> DataFrame:
+    """The stored train/test split of one dataset for these parameters, built on first use.
+
+    ``extras`` names further categorical columns that the trajectories carry.
+    """
     params = dict(source=input_version(spark, data_dir), dataset=dataset, test_size=test_size, min_trajectories=min_trajectories,
                   min_points=min_points, resolution=resolution, seed=seed)
+    if extras:
+        params["extras"] = "+".join(extras)
 
     def build():
-        traj = to_trajectories(dataset_points(spark, data_dir, dataset), resolution, min_points)
+        traj = to_trajectories(dataset_points(spark, data_dir, dataset, extras), resolution, min_points, extras)
         return {"split": sp.stratified_split(traj, test_size, min_trajectories, seed)}
 
     # One write, one folder per side: a reader of one side scans only its folder.
     t = reuse_or_build(spark, "split", params, build, partition_by={"split": ("split",)})
-    cols = ["label", "tid", "seq", "ts", "lat", "lon", "weekday", "hour", "split"]
+    cols = ["label", "tid", "seq", "ts", "lat", "lon", "weekday", "hour", *extras, "split"]
     return t["split"].select(*cols)
 
 
-def train_side(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
-    return split_table(spark, data_dir, dataset=dataset).filter(F.col("split") == "train").drop("split")
+def train_side(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> DataFrame:
+    return split_table(spark, data_dir, dataset=dataset, resolution=resolution).filter(F.col("split") == "train").drop("split")
 
 
-def test_side(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
-    return split_table(spark, data_dir, dataset=dataset).filter(F.col("split") == "test").drop("split")
+def test_side(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> DataFrame:
+    return split_table(spark, data_dir, dataset=dataset, resolution=resolution).filter(F.col("split") == "test").drop("split")
 
 
 def split_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +64,17 @@ def split_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", "tid", "seq", "ts", "lat", "lon", "weekday", "hour", "split")
 
 
+def split_reuse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the split twice and count, per user, the rows that only one of the two runs returned."""
+    first, second = split_table(spark, data_dir), split_table(spark, data_dir)
+    either = first.withColumn("_run", F.lit(1)).unionByName(second.withColumn("_run", F.lit(-1)))
+    # Equal rows of both runs cancel out.
+    rows = either.groupBy(*first.columns).agg(F.abs(F.sum("_run")).alias("_differ"), F.count_if(F.col("_run") < 0).alias("_n"))
+    tids = lambda side: F.count_distinct(F.when((F.col("_n") > 0) & (F.col("split") == side), F.col("tid")))
+    return rows.groupBy("label").agg(tids("train").alias("train_tids"), tids("test").alias("test_tids"),
+                                     F.sum("_n").alias("n_rows"), F.sum("_differ").alias("changed"))
+
+
 def filter_min_trajectories(spark: SparkSession, data_dir: str, min_trajectories: int = 10) -> DataFrame:
     """Trajectory rows of users with at least ``min_trajectories`` trajectories."""
     return sp.filter_min_trajectories(trajectories(spark, data_dir), min_trajectories).select(

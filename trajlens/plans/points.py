@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,9 @@ def track_point_table(spark: SparkSession, data_dir: str, box: str | None = TRAC
 DATASETS = ("trace", "sensor", "checkin", "track")
 
 
-def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
-    """Points ``label, ts, lat, lon`` of one dataset, as its ingest job keeps them."""
+def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace",
+                   extras: Sequence[str] = ()) -> DataFrame:
+    """Points ``label, ts, lat, lon`` of one dataset, as its ingest job keeps them, and the ``extras`` it has."""
     if dataset == "trace":
         df = trace_point_table(spark, data_dir)
     elif dataset == "sensor":
@@ -56,7 +59,7 @@ def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace") -
         df = track_point_table(spark, data_dir)
     else:
         raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(DATASETS)}")
-    return df.select("label", "ts", "lat", "lon")
+    return df.select("label", "ts", "lat", "lon", *extras)
 
 
 def ingest_gps_trace(spark: SparkSession, data_dir: str) -> DataFrame:

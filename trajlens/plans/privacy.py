@@ -8,6 +8,8 @@ the predict / evaluate jobs restore it from there.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ from trajlens.operators import sequences as sq
 from trajlens.operators import splits as sp
 from trajlens.operators import synthesis as sy
 from trajlens.operators.persistence import load_model, save_model
-from trajlens.plans.modelling import split_table, test_side, train_side, trajectories
+from trajlens.operators.trajectories import to_trajectories
+from trajlens.plans.measures import region_points
+from trajlens.plans.modelling import SPLIT_MIN_POINTS, split_table, test_side, train_side, trajectories
 from trajlens.plans.points import DATASETS
 from trajlens.sources.sinks import write_csv
-from trajlens.storage import input_version, param_key, path_exists, work_dir
+from trajlens.sources.tables import read_table
+from trajlens.storage import (input_version, list_entries, param_key, path_exists, publish, reuse_or_build, stage,
+                              work_dir)
 
 SEED = 11
 
@@ -31,8 +37,9 @@ def _model_path(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
                         param_key(dict(source=input_version(spark, data_dir), **params)))
 
 
-def fit_generator_state(spark: SparkSession, data_dir: str, dataset: str = "trace") -> dict[str, DataFrame | int]:
-    train = train_side(spark, data_dir, dataset)
+def fit_generator_state(spark: SparkSession, data_dir: str, dataset: str = "trace",
+                        resolution: str = "10min") -> dict[str, DataFrame | int]:
+    train = train_side(spark, data_dir, dataset, resolution)
     scaler = enc.fit_scaler(train)
     vocab = enc.fit_vocabulary(train)
     model = sy.fit_generator(enc.normalize(train, scaler))
@@ -47,7 +54,7 @@ def synth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _generate(test: DataFrame, state: dict, seed: int = SEED) -> DataFrame:
     normed = enc.normalize(test, state["scaler"])
     fake = sy.generate(normed, state["generator"], int(state["T"]), seed)
-    return enc.denormalize(fake, state["scaler"]).select(
+    return enc.clip(enc.denormalize(fake, state["scaler"]), state["scaler"]).select(
         "label", "tid", "seq", "lat", "lon", "weekday", "hour")
 
 
@@ -56,11 +63,11 @@ def synth_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _generate(test_side(spark, data_dir), fit_generator_state(spark, data_dir))
 
 
-def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace") -> str:
+def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> str:
     """Path of the stored generator of one dataset, fitting and storing it on first use."""
-    path = _model_path(spark, "generator", data_dir, dataset=dataset, seed=SEED)
+    path = _model_path(spark, "generator", data_dir, dataset=dataset, resolution=resolution, seed=SEED)
     if not path_exists(spark, os.path.join(path, "manifest.json")):
-        st = fit_generator_state(spark, data_dir, dataset)
+        st = fit_generator_state(spark, data_dir, dataset, resolution)
         save_model(path, {"scaler": st["scaler"], "vocabulary": st["vocabulary"], "generator": st["generator"]},
                    params={"T": st["T"], "seed": SEED})
     return path
@@ -68,15 +75,15 @@ def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace")
 
 def synth_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the generator and store it with its encoders, scaler and sequence length."""
-    tables, params, _ = load_model(spark, stored_generator(spark, data_dir))
+    tables, params = load_model(spark, stored_generator(spark, data_dir))
     return tables["generator"].withColumn("T", F.lit(int(params["T"])))
 
 
-def synth_predict(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
+def synth_predict(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> DataFrame:
     """Restore the stored generator and write one synthetic trajectory per test trajectory as CSV."""
-    tables, params, _ = load_model(spark, stored_generator(spark, data_dir, dataset))
+    tables, params = load_model(spark, stored_generator(spark, data_dir, dataset, resolution))
     state = dict(tables, T=int(params["T"]))
-    fake = _generate(test_side(spark, data_dir, dataset), state, int(params["seed"]))
+    fake = _generate(test_side(spark, data_dir, dataset, resolution), state, int(params["seed"]))
     path = write_csv(fake, "exports/synthetic")
     return spark.read.option("header", True).schema(fake.schema).csv(path)
 
@@ -88,78 +95,79 @@ def synth_discriminate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sy.discriminate(real, fake)
 
 
-def _link_sides(spark: SparkSession, data_dir: str,
-                dataset: str = "trace") -> tuple[DataFrame, DataFrame, DataFrame]:
-    tvt = sp.train_valid_test_split(split_table(spark, data_dir, dataset=dataset))
-    train = tvt.filter(F.col("split") == "train").drop("split")
-    valid = tvt.filter(F.col("split") == "valid").drop("split")
-    classes = enc.fit_classes(train_side(spark, data_dir, dataset))
-    return train, valid, classes
-
-
-def _loss_table(spark: SparkSession, losses: dict) -> DataFrame:
-    best = min((v, k) for k, v in losses.items() if v is not None)[1] if losses else None
-    rows = [(float(k), float(v) if v is not None else None, k == best) for k, v in sorted(losses.items())]
-    return spark.createDataFrame(rows, "reg_param double, valid_loss double, chosen boolean")
-
-
-def _fit_and_store_linker(spark: SparkSession, data_dir: str, path: str, dataset: str = "trace") -> dict:
-    train, valid, classes = _link_sides(spark, data_dir, dataset)
-    model, losses = lk.fit_linker(train, valid, classes)
-    if not path_exists(spark, os.path.join(path, "manifest.json")):
-        save_model(path, {"classes": classes}, params={"valid_loss": {str(k): v for k, v in losses.items()}},
-                   pipelines={"linker": model})
-    return losses
+def fit_on_split(split: DataFrame, extras: Sequence[str] = ()) -> lk.Linker:
+    """A linker for the users of the split's train side, its settings chosen on part of that side."""
+    parts = sp.train_valid_test_split(split)
+    side = lambda name: parts.filter(F.col("split") == name).drop("split")
+    classes = stage(enc.fit_classes(split.filter(F.col("split") == "train")), "linker_classes")
+    return lk.fit_linker(side("train"), side("valid"), classes, extras)
 
 
 def link_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linker over a small regularization grid; report each validation loss and the choice.
+    """Fit the linker over a small grid of settings; report each validation loss and the choice."""
+    return fit_on_split(split_table(spark, data_dir)).trials
 
-    The chosen model is stored for the predict and evaluate jobs unless one is stored already.
-    """
-    path = _model_path(spark, "linker", data_dir, dataset="trace", seed=SEED)
-    return _loss_table(spark, _fit_and_store_linker(spark, data_dir, path))
 
-
-def stored_linker(spark: SparkSession, data_dir: str, dataset: str = "trace") -> str:
-    """Path of the stored linker of one dataset, fitting and storing it on first use."""
-    path = _model_path(spark, "linker", data_dir, dataset=dataset, seed=SEED)
-    if not path_exists(spark, os.path.join(path, "manifest.json")):
-        _fit_and_store_linker(spark, data_dir, path, dataset)
-    return path
+def stored_linker(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> lk.Linker:
+    """The linker of one dataset, fitted and stored on first use and restored after that."""
+    params = dict(source=input_version(spark, data_dir), dataset=dataset, resolution=resolution)
+    split = lambda: split_table(spark, data_dir, dataset=dataset, resolution=resolution)
+    return lk.Linker(**reuse_or_build(spark, "models/linker", params, lambda: fit_on_split(split()).tables()))
 
 
 def link_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the linker, keep the best model on validation and store it with its classes."""
-    tables, params, _ = load_model(spark, stored_linker(spark, data_dir))
-    return _loss_table(spark, {float(k): v for k, v in params["valid_loss"].items()})
+    """Train the linker, keep the best settings on validation and store it with its classes."""
+    return stored_linker(spark, data_dir).trials
 
 
 def link_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for each known user for every test trajectory, from the stored linker."""
-    tables, _, pipes = load_model(spark, stored_linker(spark, data_dir))
-    return lk.predict_scores(pipes["linker"], test_side(spark, data_dir), tables["classes"])
+    return lk.predict_scores(stored_linker(spark, data_dir), test_side(spark, data_dir))
 
 
 def link_evaluate_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored linker on the test trajectories."""
-    tables, _, pipes = load_model(spark, stored_linker(spark, data_dir))
-    scores = lk.predict_scores(pipes["linker"], test_side(spark, data_dir), tables["classes"])
-    return lk.evaluate_scores(scores, tables["classes"])
+    return lk.evaluate(stored_linker(spark, data_dir), test_side(spark, data_dir))
 
 
-def reidentification_report(spark: SparkSession, data_dir: str, dataset: str = "trace") -> DataFrame:
+def score_files(spark: SparkSession, folder: str, model: lk.Linker) -> DataFrame:
+    """Score every trajectory file of a folder with one linker, one row per file.
+
+    Files are headed CSVs with at least ``label, tid, lat, lon, weekday,
+    hour``, each a single file or a folder of parts.  A file without rows has
+    ``n`` 0 and null measures.
+    """
+    scores = None
+    for path in list_entries(spark, folder):
+        name = os.path.splitext(os.path.basename(path))[0]
+        table = spark.read.option("header", True).csv(path)
+        typed = "label bigint, tid bigint, lat double, lon double, weekday int, hour int"
+        rows = table.select(*[F.col(c).cast(t).alias(c) for c, t in (f.split() for f in typed.split(", "))])
+        part = lk.evaluate(model, rows).select(F.lit(name).alias("file"), "*")
+        scores = part if scores is None else scores.unionByName(part)
+    if scores is None:
+        raise FileNotFoundError(f"no trajectory files in {folder}")
+    return scores
+
+
+def reidentification_report(spark: SparkSession, data_dir: str, dataset: str = "trace",
+                            resolution: str = "10min") -> DataFrame:
     """Linking accuracy on real test trajectories against their synthetic copies."""
-    tables, _, pipes = load_model(spark, stored_linker(spark, data_dir, dataset))
-    classes, model = tables["classes"], pipes["linker"]
-    real = test_side(spark, data_dir, dataset)
-    fake = synth_predict(spark, data_dir, dataset)
-    out = None
-    for source, df in (("real", real), ("synthetic", fake)):
-        m = lk.evaluate_scores(lk.predict_scores(model, df, classes), classes)
-        m = m.select(F.lit(source).alias("source"), "*")
-        out = m if out is None else out.unionByName(m)
-    return out
+    model = stored_linker(spark, data_dir, dataset, resolution)
+    real = test_side(spark, data_dir, dataset, resolution)
+    fake = synth_predict(spark, data_dir, dataset, resolution)
+    measured = lambda source, traj: lk.evaluate(model, traj).select(F.lit(source).alias("source"), "*")
+    return measured("real", real).unionByName(measured("synthetic", fake))
+
+
+_NO_SCORES = "0L AS n, 0L AS unseen, double(null) AS loss, double(null) AS accuracy, double(null) AS top5_accuracy"
+
+
+def _report_or_zeros(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> DataFrame:
+    """The re-identification report, with zero counts and null scores where no user can be trained on."""
+    if train_side(spark, data_dir, dataset, resolution).isEmpty():
+        return spark.sql(f"SELECT source, {_NO_SCORES} FROM VALUES ('real'), ('synthetic') AS t(source)")
+    return reidentification_report(spark, data_dir, dataset, resolution)
 
 
 def reidentification_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,21 +177,51 @@ def reidentification_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame
     users.  A dataset whose split has no training trajectories (no user with
     enough of them) is reported with a zero trajectory count and null scores.
     """
-    out = None
-    for dataset in DATASETS:
-        if train_side(spark, data_dir, dataset).isEmpty():
-            part = spark.createDataFrame([(dataset, side) for side in ("real", "synthetic")],
-                                         "dataset string, source string")
-            part = part.select("dataset", "source", F.lit(0).cast("long").alias("n"),
-                               F.lit(0).cast("long").alias("unseen"),
-                               F.lit(None).cast("double").alias("loss"),
-                               F.lit(None).cast("double").alias("accuracy"),
-                               F.lit(None).cast("double").alias("top5_accuracy"))
-        else:
-            rep = reidentification_report(spark, data_dir, dataset)
-            part = rep.select(F.lit(dataset).alias("dataset"), *rep.columns)
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [_report_or_zeros(spark, data_dir, d).select(F.lit(d).alias("dataset"), "*") for d in DATASETS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reidentification_by_resolution(spark: SparkSession, data_dir: str, minutes: Sequence[int] = (10, 30, 60)) -> DataFrame:
+    """The re-identification report per time resolution, each with its own split, generator and linker."""
+    def report(m: int) -> DataFrame:
+        users = train_side(spark, data_dir, resolution=f"{m}min").agg(F.count_distinct("label")).scalar()
+        return _report_or_zeros(spark, data_dir, resolution=f"{m}min").select(
+            F.lit(m).alias("minutes"), "source", users.alias("users"), "n", "loss", "accuracy", "top5_accuracy")
+    return reduce(DataFrame.unionByName, map(report, minutes))
+
+
+def link_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linking accuracy per city box, with one linker per box that knows only the box's users.
+
+    A user is one label of one source.  Trajectories of all boxes are built
+    and split in one job; a box without enough data has zero counts.
+    """
+    user = F.struct("region", "source", "label").alias("label")
+    traj = to_trajectories(region_points(spark, data_dir).select(user, "ts", "lat", "lon"), "10min", SPLIT_MIN_POINTS)
+    split = publish(sp.stratified_split(traj).withColumn("region", F.col("label.region")), "region_split", ("region",))
+    users = {r["region"]: r["users"] for r in
+             split.filter(F.col("split") == "train").groupBy("region").agg(F.count_distinct("label").alias("users")).collect()}
+    columns = ["region", "users", "n", "loss", "accuracy", "top5_accuracy"]
+    empty = (read_table(spark, data_dir, "city_boxes").select(F.col("name").alias("region"), F.lit(0).cast("long").alias("users"),
+                                                              F.expr("0L AS n"), *[F.lit(None).cast("double").alias(c) for c in columns[3:]])
+             .where(~F.col("region").isin(list(users))))
+    parts = [empty]
+    for region, n_users in users.items():
+        here = split.filter(F.col("region") == region).drop("region")
+        scores = lk.evaluate(fit_on_split(here), here.filter(F.col("split") == "test"))
+        parts.append(scores.select(F.lit(region).alias("region"), F.lit(n_users).alias("users"), *columns[2:]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def venue_category_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better check-in trajectories are linked to their users when the venue category is known."""
+    split = split_table(spark, data_dir, dataset="checkin", extras=("category",))
+    users = split.filter(F.col("split") == "train").agg(F.count_distinct("label")).scalar()
+
+    def measured(extras: Sequence[str]) -> DataFrame:
+        return lk.evaluate(fit_on_split(split, extras), split.filter(F.col("split") == "test")).select(
+            F.lit(bool(extras)).alias("with_category"), users.alias("users"), "n", "loss", "accuracy", "top5_accuracy")
+    return measured(()).unionByName(measured(("category",)))
 
 
 def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +233,7 @@ def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
                         f"run-{os.urandom(6).hex()}")
     save_model(path, {"vocabulary": vocab, "scaler": scaler}, params={"T": T})
     other = spark.newSession()
-    tables, params, _ = load_model(other, path)
+    tables, params = load_model(other, path)
     traj = trajectories(spark, data_dir)
     traj_o = trajectories(other, data_dir)
 

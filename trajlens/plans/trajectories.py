@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from trajlens.functions.time import calendar_columns, floor_time
 from trajlens.operators import trajectories as tr
-from trajlens.plans.points import trace_point_table
+from trajlens.plans.points import checkin_point_table, trace_point_table
 from trajlens.storage import publish
 
 
 def trajectory_table(spark: SparkSession, data_dir: str, resolution: str = "10min",
                      min_points: int = 2) -> DataFrame:
-    """The trace's user-week trajectories, computed lazily."""
+    """The trace's user-week trajectories; the kept user-weeks are stored on the way."""
     return tr.to_trajectories(trace_point_table(spark, data_dir), resolution, min_points)
 
 
@@ -23,6 +23,11 @@ def build_trajectories(spark: SparkSession, data_dir: str, resolution: str = "10
     return publish(trajectory_table(spark, data_dir, resolution, min_points), "trajectories")
 
 
+def checkin_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's check-ins as stored weekly trajectories that carry the venue category."""
+    return publish(tr.to_trajectories(checkin_point_table(spark, data_dir), extras=("category",)), "checkin_trajectories")
+
+
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace point with its year, month, day, weekday, hour, minute and ISO week."""
     pts = trace_point_table(spark, data_dir)

@@ -64,6 +64,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Files and folders directly inside ``folder``, without hidden ones."""
+    fs, p = _fs(spark, folder)
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.getPath().getName()[0] not in "._")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, False)
