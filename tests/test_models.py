@@ -175,3 +175,14 @@ def test_second_split_run_changes_nothing(spark, sf_mid):
     for r in rows:
         n = r.train_tids + r.test_tids
         assert r.changed == 0 and n >= 10 and r.test_tids == min(max(math.floor(n * 0.2 + 0.5), 1), n - 1)
+
+
+def test_synthetic_checkins_keep_to_training_values(spark, sf_mid):
+    fake = pv.synth_checkins(spark, sf_mid)
+    split = md.split_table(spark, sf_mid, dataset="checkin", extras=("category",))
+    train, test = (split.where(F.col("split") == s) for s in ("train", "test"))
+    T = md.sq.fixed_length(train)
+    steps = lambda df: {r.tid: r["count"] for r in df.groupBy("tid").count().collect()}
+    assert steps(fake) == {tid: min(n, T) for tid, n in steps(test).items()}
+    for c in ("weekday", "hour", "category"):
+        assert fake.select(c).subtract(train.select(c)).isEmpty()

@@ -37,37 +37,37 @@ def _model_path(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
                         param_key(dict(source=input_version(spark, data_dir), **params)))
 
 
-def fit_generator_state(spark: SparkSession, data_dir: str, dataset: str = "trace",
-                        resolution: str = "10min") -> dict[str, DataFrame | int]:
-    train = train_side(spark, data_dir, dataset, resolution)
+def fit_generator_state(train: DataFrame, extras: Sequence[str] = ()) -> dict[str, DataFrame | int]:
     scaler = enc.fit_scaler(train)
-    vocab = enc.fit_vocabulary(train)
-    model = sy.fit_generator(enc.normalize(train, scaler))
-    return {"scaler": scaler, "vocabulary": vocab, "generator": model, "T": sq.fixed_length(train)}
+    return {"scaler": scaler, "vocabulary": enc.fit_vocabulary(train, (*enc.CATEGORICALS, *extras)),
+            "generator": sy.fit_generator(enc.normalize(train, scaler), extras), "T": sq.fixed_length(train)}
 
 
 def synth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generator's conditional frequency table fitted on the training trajectories."""
-    return fit_generator_state(spark, data_dir)["generator"]
+    return fit_generator_state(train_side(spark, data_dir))["generator"]
 
 
-def _generate(test: DataFrame, state: dict, seed: int = SEED) -> DataFrame:
+def _generate(test: DataFrame, state: dict, seed: int = SEED, extras: Sequence[str] = ()) -> DataFrame:
     normed = enc.normalize(test, state["scaler"])
-    fake = sy.generate(normed, state["generator"], int(state["T"]), seed)
+    fake = sy.generate(normed, state["generator"], int(state["T"]), seed, extras=extras)
     return enc.clip(enc.denormalize(fake, state["scaler"]), state["scaler"]).select(
-        "label", "tid", "seq", "lat", "lon", "weekday", "hour")
+        "label", "tid", "seq", "lat", "lon", "weekday", "hour", *extras)
 
 
 def synth_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One synthetic trajectory per test trajectory from a freshly fitted generator."""
-    return _generate(test_side(spark, data_dir), fit_generator_state(spark, data_dir))
+    return _generate(test_side(spark, data_dir), fit_generator_state(train_side(spark, data_dir)))
 
 
-def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> str:
+def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min",
+                     extras: Sequence[str] = ()) -> str:
     """Path of the stored generator of one dataset, fitting and storing it on first use."""
-    path = _model_path(spark, "generator", data_dir, dataset=dataset, resolution=resolution, seed=SEED)
+    path = _model_path(spark, "generator", data_dir, dataset=dataset, resolution=resolution, seed=SEED,
+                       extras="+".join(extras))
     if not path_exists(spark, os.path.join(path, "manifest.json")):
-        st = fit_generator_state(spark, data_dir, dataset, resolution)
+        split = split_table(spark, data_dir, dataset=dataset, resolution=resolution, extras=extras)
+        st = fit_generator_state(split.filter(F.col("split") == "train"), extras)
         save_model(path, {"scaler": st["scaler"], "vocabulary": st["vocabulary"], "generator": st["generator"]},
                    params={"T": st["T"], "seed": SEED})
     return path
@@ -79,19 +79,25 @@ def synth_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["generator"].withColumn("T", F.lit(int(params["T"])))
 
 
-def synth_predict(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> DataFrame:
+def synth_predict(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min",
+                  extras: Sequence[str] = ()) -> DataFrame:
     """Restore the stored generator and write one synthetic trajectory per test trajectory as CSV."""
-    tables, params = load_model(spark, stored_generator(spark, data_dir, dataset, resolution))
-    state = dict(tables, T=int(params["T"]))
-    fake = _generate(test_side(spark, data_dir, dataset, resolution), state, int(params["seed"]))
+    tables, params = load_model(spark, stored_generator(spark, data_dir, dataset, resolution, extras))
+    split = split_table(spark, data_dir, dataset=dataset, resolution=resolution, extras=extras)
+    fake = _generate(split.filter(F.col("split") == "test"), dict(tables, T=int(params["T"])), int(params["seed"]), extras)
     path = write_csv(fake, "exports/synthetic")
     return spark.read.option("header", True).schema(fake.schema).csv(path)
 
 
+def synth_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One synthetic check-in trajectory, venue categories included, per test trajectory."""
+    return synth_predict(spark, data_dir, "checkin", extras=("category",))
+
+
 def synth_discriminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a classifier tells the test trajectories from their synthetic copies."""
     real = test_side(spark, data_dir)
-    fake = _generate(real, fit_generator_state(spark, data_dir))
+    fake = _generate(real, fit_generator_state(train_side(spark, data_dir)))
     return sy.discriminate(real, fake)
 
 
