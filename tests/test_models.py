@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trajlens.operators import encoders as enc
 from trajlens.operators import linking as lk
+from trajlens.operators.realism import largest_share_gap, realism, share_distance
 from trajlens.plans import modelling as md
 from trajlens.plans import privacy as pv
 from trajlens.sources.sinks import write_csv
@@ -186,3 +187,21 @@ def test_synthetic_checkins_keep_to_training_values(spark, sf_mid):
     assert steps(fake) == {tid: min(n, T) for tid, n in steps(test).items()}
     for c in ("weekday", "hour", "category"):
         assert fake.select(c).subtract(train.select(c)).isEmpty()
+
+
+def test_share_gaps_match_sorted_lists(spark):
+    a, b = [0.0, 1.0, 1.0, 2.5, 7.0], [1.0, 1.0, 3.0]
+    table = lambda xs: spark.createDataFrame([(x,) for x in xs], "x double")
+    upto = lambda xs, x: sum(v <= x for v in xs) / len(xs)
+    assert largest_share_gap(table(a), table(b)).first().value == pytest.approx(
+        max(abs(upto(a, x) - upto(b, x)) for x in a + b))
+    assert share_distance(table(a), table(b)).first().value == pytest.approx(
+        sum(abs(a.count(x) / 5 - b.count(x) / 3) for x in set(a + b)) / 2)
+
+
+def test_a_perfect_copy_has_no_distance(spark, sf_mid):
+    real = md.test_side(spark, sf_mid)
+    rows = realism(real, real, pv.grid_of(spark, sf_mid, pv.TRACE_BOX)).collect()
+    assert len(rows) == 6 and all(r.value == 0 and r.n > 0 for r in rows)
+    empty = realism(real.limit(0), real.limit(0), pv.grid_of(spark, sf_mid, pv.TRACE_BOX)).collect()
+    assert len(empty) == 6 and all(r.value is None and r.n == 0 for r in empty)

@@ -20,10 +20,12 @@ from trajlens.operators import sequences as sq
 from trajlens.operators import splits as sp
 from trajlens.operators import synthesis as sy
 from trajlens.operators.persistence import load_model, save_model
+from trajlens.operators.realism import realism
 from trajlens.operators.trajectories import to_trajectories
+from trajlens.plans.grid import grid_of
 from trajlens.plans.measures import region_points
 from trajlens.plans.modelling import SPLIT_MIN_POINTS, split_table, test_side, train_side, trajectories
-from trajlens.plans.points import DATASETS
+from trajlens.plans.points import DATASETS, TRACE_BOX
 from trajlens.sources.sinks import write_csv
 from trajlens.sources.tables import read_table
 from trajlens.storage import (input_version, list_entries, param_key, path_exists, publish, reuse_or_build, stage,
@@ -256,6 +258,13 @@ def model_save_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "item string, n_rows bigint, same boolean")
 
 
+def synth_realism_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the synthetic trajectories come to the real test steps they stand for."""
+    _, params = load_model(spark, stored_generator(spark, data_dir))
+    real = sy.keep_last(test_side(spark, data_dir), int(params["T"]))
+    return realism(real, synth_predict(spark, data_dir), grid_of(spark, data_dir, TRACE_BOX))
+
+
 def synth_home_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a user's synthetic trajectories reveal their real night-time home cell.
 
@@ -266,8 +275,6 @@ def synth_home_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     whose synthetic home equals the real one.
     """
     from trajlens.operators import grid as g
-    from trajlens.plans.grid import grid_of
-    from trajlens.plans.points import TRACE_BOX
 
     grid = grid_of(spark, data_dir, TRACE_BOX)
     real = g.home_cells(g.grid_assign(test_side(spark, data_dir), grid))
