@@ -121,6 +121,25 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100, 0), (101, 1), (102, 2)}
 
 
+def test_reworded_short_items_are_found_at_every_offset(spark):
+    # Made-up items: rare words that stay, among common words of which some are replaced.
+    rng = random.Random(12)
+    items, rows = [], [(i, sentence(rng, 200, 60)) for i in range(40)]
+    for i, n in enumerate((15, 19, 24, 30)):
+        item = [f"rare{i}x{k}" if k % 3 == 1 else f"w{rng.randrange(60)}" for k in range(n)]
+        items.append(" ".join(item))
+        for share in (0.2, 0.35):
+            for offset in range(n + 8):
+                new = list(item)
+                for k in rng.sample([k for k in range(n) if k % 3 != 1], int(share * n)):
+                    new[k] = f"new{rng.randrange(60)}"
+                around = sentence(rng, offset, 60), " ".join(new), sentence(rng, 50, 60)
+                rows.append((1000 * (i + 1) + len(rows), " ".join(around)))
+    found = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(d, d // 1000 - 1) for d, _ in rows if d >= 1000}
+
+
 def test_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):

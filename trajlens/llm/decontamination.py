@@ -1,9 +1,8 @@
 """Find passages of evaluation benchmarks in documents, verbatim or reworded.
 
-Passages and benchmark items become TF-IDF vectors over hashed words, reduced
-to a latent space by a randomised singular value decomposition that is
-computed over the whole corpus.  Passages close to an item in that space are
-candidates.  The longest common subsequence of words, and the presence of the
+A passage that holds most of an item's words also holds some of the item's
+rarer words.  An index of those words finds every such passage, wherever it
+begins.  The longest common subsequence of words, and the presence of the
 item's rarest words where much was reworded, decide.
 """
 
@@ -20,106 +19,93 @@ from pyspark.sql import functions as F
 from trajlens.llm.tables import read
 from trajlens.llm.words import Words, hash_words
 
-_LOG2_FEATURES = 13
-_FEATURES = 1 << _LOG2_FEATURES
-_SKETCH = 256
-_PASSAGE = 32              # words of a passage in the decomposition
-_BLOCK = 8                 # search windows begin and end at multiples of this many words
-_WIDTHS = (2, 3, 5, 8)     # search windows, in blocks
-_STRETCH = 1 << 15         # words projected at once
+_REACH = 3                 # length of a compared passage, in lengths of the item
+_KEYS_HELD = 0.75          # share of an item's rarest words that a reworded passage holds
 
 
-def _features(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _LOG2_FEATURES)).astype(np.int64)
+def _known(hashes: np.ndarray, vocabulary: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that the sorted vocabulary has, and their numbers in it."""
+    at = np.flatnonzero(short[(hashes >> np.uint64(48)).astype(np.int64)])
+    word = np.minimum(np.searchsorted(vocabulary, hashes[at]), len(vocabulary) - 1)
+    same = vocabulary[word] == hashes[at]
+    return at[same], word[same]
 
 
-def sketch_corpus(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Word counts and a random sketch of the passages-by-words matrix, over all texts.
+def _short(vocabulary: np.ndarray) -> np.ndarray:
+    """Which values the first 16 bits of the vocabulary's hashes take."""
+    short = np.zeros(1 << 16, bool)
+    short[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
+    return short
 
-    Each passage is added with a random sign to one of 256 random rows.  The
-    right singular vectors of those sums approximate those of the full matrix,
-    and weighting words afterwards equals weighting them before.  Rows are
-    summed in streams, so only the finished sketch of 8 MB reaches the driver.
-    """
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_SKETCH + 1, _FEATURES))
+
+def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """How often each word of a sorted vocabulary of hashes occurs in all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, short = np.zeros(len(shared.value), np.int64), _short(shared.value)
         for batch in batches:
             for words in hash_words(batch.column(0), fold_case=True):
-                if not len(words.hashes):
-                    continue
-                feature = _features(words.hashes)
-                begin = np.arange(0, len(feature), _PASSAGE)
-                draw = words.hashes[begin] ^ words.hashes[np.minimum(begin + 1, len(feature) - 1)]
-                row = np.repeat((draw % np.uint64(_SKETCH)).astype(np.int64), _PASSAGE)[:len(feature)]
-                sign = np.repeat(1.0 - 2.0 * ((draw >> np.uint64(20)) & np.uint64(1)), _PASSAGE)[:len(feature)]
-                total[:_SKETCH] += np.bincount(row * _FEATURES + feature, sign, _SKETCH * _FEATURES).reshape(
-                    _SKETCH, _FEATURES)
-                total[_SKETCH] += np.bincount(feature, minlength=_FEATURES)
-        yield _packed(range(_SKETCH + 1), total)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[row] = total.get(row, 0.0) + np.frombuffer(values.as_buffer(), np.float32)
-        if total:
-            yield _packed(total.keys(), total.values())
+                total += np.bincount(_known(words.hashes, shared.value, short)[1], minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "n"])
 
-    schema = "part int, sums binary"
-    rows = docs.select("text").mapInArrow(sums, schema).repartition("part").mapInArrow(add, schema)
-    sketch = np.zeros((_SKETCH + 1, _FEATURES))
-    for row in rows.toLocalIterator():
-        sketch[row["part"]] = np.frombuffer(row["sums"], np.float32)
-    return sketch[_SKETCH], sketch[:_SKETCH]
+    counts = np.zeros(len(vocabulary), np.int64)
+    if len(vocabulary):
+        found = (docs.select("text").mapInArrow(count, "word long, n long")
+                 .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
+        counts[found["word"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
 
 
-def _packed(parts, rows) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()),
-                                       pa.array([np.asarray(r, np.float32).tobytes() for r in rows], pa.binary())],
-                                      ["part", "sums"])
+def _least(length: int, share: float) -> int:
+    """The smallest number of an item's words that makes up a share of it."""
+    return int(np.argmax(np.arange(length + 1) / length >= min(share, 1.0)))
 
 
 @dataclass(frozen=True)
-class LatentIndex:
-    """Benchmark items in the latent space, and what is needed to place passages there."""
+class ItemIndex:
+    """Benchmark items, and which of them hold each of their rarer words."""
 
-    words: np.ndarray           # feature -> weighted latent coordinates
     items: list[list[int]]      # word hashes of each item
-    keys: list[list[int]]       # the rarest of them
+    keys: list[set[int]]        # the rarest of them
     ids: list[int]
-    vectors: np.ndarray
-    widths: np.ndarray          # search width of each item, in blocks
-    known: np.ndarray           # item, 16 hash bits -> whether the item has such a word
+    vocabulary: np.ndarray      # sorted hashes of the rarer words of all items
+    short: np.ndarray           # 16 hash bits -> whether the vocabulary has such a word
+    begin: np.ndarray           # word -> its first entry; entries pair a word with an item
+    item: np.ndarray            # entry -> item
+    times: np.ndarray           # entry -> how often the item has the word
+    is_key: np.ndarray          # entry -> whether the word is among the item's rarest
+    least: np.ndarray           # item -> how many of its rarer words a copy, a reworded passage and its keys need
 
     @classmethod
-    def fit(cls, docs: DataFrame, benchmark: DataFrame, rank: int) -> "LatentIndex":
-        """Decompose the corpus and place the items; items without words are left out."""
-        counts, sketch = sketch_corpus(docs)
-        rarity = np.log((counts.sum() + 1) / (counts + 1))
-        weighted = sketch * rarity
-        strength, left = np.linalg.eigh(weighted @ weighted.T)
-        strength, left = strength[-rank:], left[:, -rank:]
-        basis = weighted.T @ left / np.sqrt(np.maximum(strength, 1e-12))
-        words = (basis * rarity[:, None]).astype(np.float32)
-
+    def fit(cls, docs: DataFrame, benchmark: DataFrame, min_overlap: float, min_reworded: float) -> "ItemIndex":
+        """Index the items by the words that are rare in the corpus; items without words are left out."""
         found = benchmark.where("item_id is not null and text is not null").select("item_id", "text").toPandas()
         ids, items = [], []
         for part in hash_words(pa.array(found["text"], pa.string()), fold_case=True):
             for i, (a, b) in enumerate(zip(part.offsets, part.offsets[1:])):
                 if b > a:
                     ids.append(int(found["item_id"][part.first_row + i]))
-                    items.append(part.hashes[a:b].tolist())
-        vectors = np.zeros((len(items), rank), np.float32)
-        known = np.zeros((len(items), 1 << 16), bool)
-        widths, keys = np.zeros(len(items), int), []
-        for i, item in enumerate(items):
-            h = np.array(item, np.uint64)
-            vectors[i] = words[_features(h)].sum(0)
-            known[i, (h >> np.uint64(48)).astype(int)] = True
-            widths[i] = min(_WIDTHS, key=lambda w: abs(w * _BLOCK - len(h)))
-            keys.append(h[np.argsort(-rarity[_features(h)], kind="stable")[:max(1, len(h) // 4)]].tolist())
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        return cls(words, items, keys, ids, vectors, widths, known)
+                    items.append(part.hashes[a:b])
+        every = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]))
+        counts = word_counts(docs, every)
+        keys, entries, least = [], [], np.zeros((3, len(items)), np.int64)
+        for i, h in enumerate(items):
+            rarest = h[np.argsort(counts[np.searchsorted(every, h)], kind="stable")]
+            keys.append(set(rarest[:max(1, len(h) // 4)].tolist()))
+            # A copy may lack some words; with more rarer words than that, it has at least one of them.
+            copy, reworded = _least(len(h), min_overlap), _least(len(h), min_reworded)
+            rarer, times = np.unique(rarest[:max(len(h) // 2, len(h) - copy + 1)], return_counts=True)
+            entries += [(w, i, n, w in keys[i]) for w, n in zip(rarer.tolist(), times.tolist())]
+            least[:, i] = (times.sum() - (len(h) - copy), times.sum() - (len(h) - reworded),
+                           np.ceil(_KEYS_HELD * len(keys[i])))
+        entries.sort()
+        word = np.array([e[0] for e in entries], np.uint64)
+        vocabulary, begin = np.unique(word, return_index=True)
+        item, times, is_key = (np.array([e[k] for e in entries], np.int64) for k in (1, 2, 3))
+        return cls([h.tolist() for h in items], keys, ids, vocabulary, _short(vocabulary),
+                   np.append(begin, len(word)), item, times, is_key, least)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -135,58 +121,61 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _candidates(index: LatentIndex, words: Words, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Starts and items of search windows that lie close to an item, by window length in words."""
-    feature = _features(words.hashes)
-    n = -(-len(feature) // _BLOCK)
-    blocks = np.zeros((n + 1, index.words.shape[1]), np.float32)
-    for a in range(0, len(feature), _STRETCH):
-        part = index.words.take(feature[a:a + _STRETCH], axis=0)
-        whole = len(part) // _BLOCK
-        blocks[a // _BLOCK + 1:a // _BLOCK + 1 + whole] = part[:whole * _BLOCK].reshape(whole, _BLOCK, part.shape[1]).sum(1)
-        if len(part) % _BLOCK:
-            blocks[n] = part[whole * _BLOCK:].sum(0)
-    for width in _WIDTHS:
-        chosen = np.flatnonzero(index.widths == width)
-        if not len(chosen):
-            continue
-        window = np.zeros((max(1, n - width + 1), blocks.shape[1]), np.float32)
-        for k in range(min(width, n)):
-            window += blocks[1 + k:1 + k + len(window)]
-        length = np.sqrt(np.einsum("ij,ij->i", window, window))
-        near = window @ index.vectors[chosen].T >= (min_cosine * np.maximum(length, 1e-9))[:, None]
-        at, item = np.nonzero(near)
-        yield at * _BLOCK, chosen[item], width * _BLOCK
-
+def _candidates(index: ItemIndex, words: Words) -> Iterator[tuple[int, int, int]]:
+    """Document, item and first word of every passage that holds enough of the item's rarer words.
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.75, min_overlap: float = 0.8,
-                       min_reworded: float = 0.6, rank: int = 96) -> DataFrame:
+    Passages are three items long and begin at every multiple of the item's
+    length, so any stretch of up to twice its length lies in one of them.
+    """
+    at, word = _known(words.hashes, index.vocabulary, index.short)
+    n = index.begin[word + 1] - index.begin[word]
+    entry = np.repeat(index.begin[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at = np.repeat(at, n)
+    first = words.offsets[np.searchsorted(words.offsets, at, "right") - 1]
+    step = (at - first) // np.array([len(i) for i in index.items])[index.item[entry]]
+    # A document has no more steps than words: its first word plus the step names a passage.
+    total = len(words.hashes)
+    held = np.unique(np.concatenate([(entry * total + first + step - back)[step >= back] for back in range(_REACH)]))
+    entry, place = np.divmod(held, total)
+    passage, group = np.unique(index.item[entry] * total + place, return_inverse=True)
+    rarer = np.bincount(group, index.times[entry], len(passage))
+    keys = np.bincount(group, index.is_key[entry], len(passage))
+    item, place = np.divmod(passage, total)
+    copy, reworded, least_keys = index.least[:, item]
+    for i, p in zip(*(x[(rarer >= copy) | (rarer >= reworded) & (keys >= least_keys)].tolist() for x in (item, place))):
+        doc = int(np.searchsorted(words.offsets, p, "right")) - 1
+        yield doc, i, int(words.offsets[doc] + (p - words.offsets[doc]) * len(index.items[i]))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_overlap: float = 0.8,
+                       min_reworded: float = 0.6) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``overlap``, one row for each pair.
 
     ``overlap`` is the share of the item's words that occur in the document's
     passage in the same order.  From ``min_overlap`` on it counts as a copy;
     from ``min_reworded`` on only if the passage also holds three quarters of
-    the item's rarest words, which carry its answer.  Case and spacing do not
-    matter.  Null and empty texts hold nothing; rows that share a ``doc_id``
-    are searched each and reported once; rows without one are not reported.
+    the item's rarest words, which carry its answer.  A passage may be twice
+    as long as the item.  Case and spacing do not matter.  Null and empty texts
+    hold nothing; rows that share a ``doc_id`` are searched each and reported
+    once; rows without one are not reported.
 
     The benchmark is a fixed evaluation set and is sent to every task; the
     documents are read in two passes and never shuffled.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    fitted = LatentIndex.fit(known, benchmark, rank)
+    fitted = ItemIndex.fit(known, benchmark, min_overlap, min_reworded)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(fitted).values()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = LatentIndex(*shared.value)
+        index = ItemIndex(*shared.value)
         for batch in batches:
             best: dict[tuple[int, int], float] = {}
             for words in hash_words(batch.column(1), fold_case=True):
-                if len(words.hashes):
-                    _confirm(items, words, min_cosine, min_overlap, min_reworded, best)
+                if len(words.hashes) and index.items:
+                    _confirm(index, words, min_overlap, min_reworded, best)
             rows = [r for r, _ in best]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([items.ids[i] for _, i in best], pa.int64()),
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([index.ids[i] for _, i in best], pa.int64()),
                  pa.array(list(best.values()), pa.float64())], ["doc_id", "item_id", "overlap"])
 
     id_type = known.schema["doc_id"].dataType.simpleString()
@@ -194,37 +183,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_cosine: float
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap")))
 
 
-def _confirm(index: LatentIndex, words: Words, min_cosine: float, min_overlap: float, min_reworded: float,
+def _confirm(index: ItemIndex, words: Words, min_overlap: float, min_reworded: float,
              best: dict[tuple[int, int], float]) -> None:
     """Check candidates word by word and keep the best overlap of each document and item."""
-    short = (words.hashes >> np.uint64(48)).astype(np.int64)
-    lengths = np.array([len(i) for i in index.items])
-    for start, item, width in _candidates(index, words, min_cosine):
-        # A subsequence cannot be longer than the number of words that the item has at all.
-        reach = np.arange(-width // 2, width + width // 2)
-        for a in range(0, len(start), _STRETCH):
-            s, i = start[a:a + _STRETCH], item[a:a + _STRETCH]
-            place = np.clip(s[:, None] + reach, 0, len(short) - 1)
-            shared = index.known[i[:, None], short[place]].sum(1)
-            for at, which in zip(*(x[shared >= min_reworded * np.minimum(lengths[i], len(reach))] for x in (s, i))):
-                _compare(index, words, int(at), int(which), width, min_overlap, min_reworded, best)
-
-
-def _compare(index: LatentIndex, words: Words, at: int, which: int, width: int, min_overlap: float,
-             min_reworded: float, best: dict[tuple[int, int], float]) -> None:
-    item = index.items[which]
-    end = min(at + width, len(words.hashes)) - 1
-    first, last = np.searchsorted(words.offsets, [at, end], "right") - 1
-    for doc in range(first, last + 1):
-        key = (words.first_row + doc, which)
+    for doc, which, at in _candidates(index, words):
+        key, item, keys = (words.first_row + doc, which), index.items[which], index.keys[which]
         if best.get(key, 0) == 1:
             continue
-        a = max(words.offsets[doc], at - len(item))
-        b = min(words.offsets[doc + 1], end + 1 + len(item))
-        passage = words.hashes[a:b].tolist()
+        passage = words.hashes[at:min(at + _REACH * len(item), words.offsets[doc + 1])].tolist()
         overlap = common_subsequence(item, passage) / len(item)
-        rare = index.keys[which]
-        if overlap >= min_overlap or overlap >= min_reworded and len(set(rare) & set(passage)) >= 0.75 * len(set(rare)):
+        if overlap >= min_overlap or overlap >= min_reworded and len(keys & set(passage)) >= _KEYS_HELD * len(keys):
             best[key] = max(best.get(key, 0), overlap)
 
 
