@@ -193,6 +193,18 @@ def test_personal_data_spans(spark):
     assert all(not got[i][k] for i in (2, 3, 4) for k in ("email", "ip", "card", "phone", "iban"))
 
 
+def test_ibans_end_at_their_country_s_length(spark):
+    # Made-up texts around the usual sample IBANs.
+    german, british, norwegian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    cases = [(f"{german} 2024-05-01", [german]), (f"é {british} BIC DEUTDEFF", [british]),
+             (f"{norwegian} {german} {british} 17 ACCOUNT", [norwegian, german, british]),
+             (f"DE12 3456 {british} 99", [british]), (f"{german}0", []), (f"{german[:-1]}1 2024", [])]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["iban"] for r in pii.find_personal_data(rows).collect()}
+    assert [[t[s["start"]:s["end"]] for s in got[i]] for i, (t, _) in enumerate(cases)] == [found for _, found in cases]
+    assert [s["score"] > 0.9 for s in got[2]] == [False, False, True]
+
+
 def test_resampling_prefers_text_like_the_target(spark):
     rng = random.Random(4)
     good = [(i, " ".join(f"good{rng.randrange(50)}" for _ in range(60))) for i in range(100)]

@@ -27,7 +27,17 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+# Characters of an IBAN without blanks, by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBANS = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_LENGTHS.items())
+# The IBAN is looked at ahead and only its first four characters are taken, so
+# a chance match does not hide an IBAN that begins inside it.
+_IBAN = rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=((?:{_IBANS})(?![A-Za-z0-9])))[A-Z0-9]{{4}}"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NEAR = 40
 
@@ -64,6 +74,7 @@ class Kind:
     score: float
     context: str
     hint: str  # a cheap pattern that every text with such a span contains
+    taken: int = 0  # if set, the pattern takes so many characters and its first group is the span
 
 
 KINDS = (
@@ -74,7 +85,7 @@ KINDS = (
     Kind("phone", _PHONE, lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|tel|call|mobile|fax", r"\+[0-9]"),
 )
 IBAN = Kind("iban", _IBAN, lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.8, "iban|bank|account|konto",
-            r"[A-Z]{2}[0-9]{2}")
+            r"[A-Z]{2}[0-9]{2}", taken=4)
 
 
 def spans(text: Column, kind: Kind) -> Column:
@@ -88,19 +99,24 @@ def spans(text: Column, kind: Kind) -> Column:
             match, gap = F.get(found, i), F.get(gaps, i)
             start = state["at"] + F.length(gap)
             end = start + F.length(match)
-            near = F.concat_ws(" ", F.right(gap, F.lit(_NEAR)), F.left(F.get(gaps, i + 1), F.lit(_NEAR)))
+            after = start + kind.taken if kind.taken else end
+            near = F.concat_ws(" ", F.right(gap, F.least(F.lit(_NEAR), start - state["done"])),
+                               F.substring(F.get(gaps, i + 1), end - after + 1, F.lit(_NEAR)))
             score = F.lit(kind.score) + F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), 0.15).otherwise(0.0)
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                             score.alias("score"))
-            kept = F.when(kind.confirmed(match), F.array_append(state["spans"], span)).otherwise(state["spans"])
-            return F.struct(end.alias("at"), kept.alias("spans"))
+            moved = lambda done, kept: F.struct(after.alias("at"), done.alias("done"), kept.alias("spans"))
+            return F.when((start >= state["done"]) & kind.confirmed(match),
+                          moved(end, F.array_append(state["spans"], span))).otherwise(
+                              moved(state["done"], state["spans"]))
 
-        begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        # ``at`` is where the next gap begins, ``done`` where the last confirmed span ends.
+        begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("done"), none.alias("spans"))
         each = F.sequence(F.lit(0), F.size(found) - 1)
         return F.when(F.size(found) > 0, F.aggregate(each, begin, add, lambda s: s["spans"])).otherwise(none)
 
     # One struct in an array binds both cuts to a lambda variable: the text is scanned once for each.
-    cut = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"),
+    cut = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)).alias("found"),
                    F.split(text, kind.pattern, -1).alias("gaps"))
     return F.when(text.rlike(kind.hint), F.get(F.transform(F.array(cut), locate), F.lit(0))).otherwise(none)
 
