@@ -164,6 +164,20 @@ def test_packing_places_every_word_once_without_conflicts(docs, texts):
         assert sum(i % 3 != 0 for i in part["doc_id"]) <= 2
 
 
+def test_near_copies_are_packed_apart(spark):
+    # Made-up copies of one text, each with another last word.
+    rng = random.Random(8)
+    text = sentence(rng, 300)
+    rows = [(i, f"{text} end{i}", f"s{i}") for i in range(8)] + [(i, sentence(rng, 300), f"s{i}") for i in range(8, 16)]
+    docs = spark.createDataFrame([*rows, (None, text, "s"), (None, None, None)], "doc_id long, text string, source string")
+    group = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicate_groups(docs).collect()}
+    assert len({group[i] for i in range(8)}) < 8
+    plan = packing.pack_sequences(docs, near_copies=True).toPandas()
+    assert len(plan) == len(rows) + 2
+    for _, part in plan.dropna().groupby("sequence_id"):
+        assert len({group[i] for i in part["doc_id"]}) == len(part)
+
+
 def test_best_fit_takes_the_tightest_sequence_without_conflict():
     placed = packing.best_fit([6, 5, 4, 4], [1, 2, 1, 4], [1, 2, 4, 8], 10)
     assert placed == [(0, 0), (1, 0), (1, 5), (0, 6)]

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trajlens.llm.simhash import near_duplicate_groups
 from trajlens.llm.tables import read
 
 _GROUP_ROWS = 4096
@@ -23,8 +24,8 @@ _SCHEMA = "sequence_id long, position long, doc_id {id}, first_word long, n_word
 def best_fit(sizes: list[int], labels: list[int], clusters: list[int], capacity: int) -> list[tuple[int, int]]:
     """For each piece, largest first as given, its sequence and the position where it begins.
 
-    ``labels`` and ``clusters`` are bitmaps with one bit set; a sequence takes
-    a piece only if it has neither bit.
+    ``labels`` and ``clusters`` are bitmaps; a sequence takes a piece only if it
+    has none of the piece's bits.
     """
     room: list[tuple[int, int]] = []            # open sequences by room left
     held: list[tuple[int, int]] = []            # by sequence: labels, clusters
@@ -45,14 +46,16 @@ def best_fit(sizes: list[int], labels: list[int], clusters: list[int], capacity:
     return placed
 
 
-def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
+def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4, near_copies: bool = False) -> DataFrame:
     """Where each document's words go: ``sequence_id``, ``position``, ``doc_id``, ``first_word``, ``n_words``.
 
     A document longer than ``capacity`` words fills whole sequences of its
     own; what is left of it is packed with others.  No sequence holds two
-    documents with the same text (case aside), and none holds more than
-    ``per_source`` documents of one source: a source has that many bits, and a
-    document takes one of them by its key.
+    documents with the same text (case aside), with ``near_copies`` no two of
+    one group of near-duplicates either; a corpus without near-duplicates
+    doesn't need that search.  None holds more than ``per_source`` documents of
+    one source: a source has that many bits, and a document takes one of them
+    by its key.
 
     Documents are dealt by key into groups of about 4,096, and each group is
     packed on its own, so the work grows with the corpus and a large source is
@@ -64,10 +67,17 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -
     n_groups = max(1, -(-docs.count() // _GROUP_ROWS))
     spread = F.xxhash64("doc_id", text)
     items = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("source"), F.xxhash64(F.lower(text)).alias("cluster"),
+        "doc_id", "text", F.coalesce("source", F.lit("")).alias("source"), F.xxhash64(F.lower(text)).alias("cluster"),
         F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]++")).cast("long").alias("words"),
         F.pmod(spread, F.lit(per_source)).alias("part"),
         F.pmod(F.xxhash64(spread), F.lit(n_groups)).alias("group"))
+    if near_copies:
+        alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+        items = near_duplicate_groups(items, keep=("source", "cluster", "words", "part", "group")).withColumn(
+            "near", F.xxhash64("component_id", alone))
+    else:
+        items = items.withColumn("near", F.col("cluster"))
+    items = items.select("doc_id", "source", "cluster", "near", "words", "part", "group")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         number = int(group["group"].iloc[0]) << 32
@@ -78,7 +88,9 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -
         loose = group[~whole]
         bits = lambda codes: [1 << int(c) for c in codes]
         label = loose.groupby(["source", "part"], sort=False).ngroup()
-        placed = best_fit(loose["rest"].tolist(), bits(label), bits(pd.factorize(loose["cluster"])[0]), capacity)
+        copies, near = (bits(pd.factorize(loose[c])[0]) for c in ("cluster", "near"))
+        clusters = [c | n << len(loose) for c, n in zip(copies, near)]
+        placed = best_fit(loose["rest"].tolist(), bits(label), clusters, capacity)
         rows = [(number + seq, at, doc, words - rest, rest) for (seq, at), doc, words, rest in
                 zip(placed, loose["doc_id"], loose["words"], loose["rest"])]
         full = number + 1 + max((seq for seq, _ in placed), default=-1)
@@ -92,5 +104,5 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequences of all documents."""
-    return pack_sequences(read(spark, data_dir, "documents"))
+    """The training sequences of all documents, near-duplicates apart."""
+    return pack_sequences(read(spark, data_dir, "documents"), near_copies=True)

@@ -38,15 +38,15 @@ def fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(ones * 2 > len(h), bitorder="little").view("<u8")[0])
 
 
-def add_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and its text's fingerprint as a signed 64-bit number; a null text counts as empty."""
+def add_fingerprints(docs: DataFrame, shingle: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and the text's fingerprint as a signed 64-bit number; a null text is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t or "", shingle) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))],
-                                             ["doc_id", "fingerprint"])
-    ids = docs.select("doc_id", "text")
-    return ids.mapInArrow(run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+            prints = [fingerprint(t or "", shingle) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.array(prints, np.uint64).view(np.int64))],
+                                             ["doc_id", *keep, "fingerprint"])
+    kept = docs.select("text", "doc_id", *keep)
+    return kept.mapInArrow(run, kept.drop("text").schema.add("fingerprint", "long"))
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -104,8 +104,9 @@ def _run_links(rows: np.ndarray, max_bits: int) -> pa.RecordBatch:
                                        "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Each document's fingerprint and group: ``doc_id``, ``fingerprint``, ``component_id``.
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's fingerprint and group: ``doc_id``, ``fingerprint``, ``component_id``, and the columns ``keep``.
 
     Documents are in one group when a chain of fingerprints at most
     ``max_bits`` apart joins them; ``component_id`` is the smallest ``doc_id``
@@ -114,12 +115,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     null texts among them, share fingerprint zero.  Rows without a ``doc_id``
     get the group of their fingerprint.
     """
-    prints = stage(add_fingerprints(docs, shingle), "fingerprints")
+    prints = stage(add_fingerprints(docs, shingle, keep), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     groups = connected_components(close_links(distinct.where(F.col("node").isNotNull()), max_bits))
     labelled = (distinct.join(groups, "node", "left")
                 .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
