@@ -4,7 +4,6 @@ import hashlib
 import os
 import random
 from collections import Counter
-from functools import reduce
 
 import numpy as np
 import pytest
@@ -15,7 +14,7 @@ from trajlens.llm import alignment
 
 # Made-up texts with odd blanks, signs, special-token names and letters outside the vocabularies.
 TEXTS = ["The cat sat on the mat.", "The cat sat on the mat.", "", None, " ", "  two  blanks \n\n and lines\t", "a▁b is changed by one",
-         "<|endoftext|> and </s> are text", "naïve façade 日本語 🙂🙂 end", "x y \x1c z　 w", "l'été 12345 67890 ==== ~~~~", "ends in blanks   "]
+         "<|endoftext|> and </s> are text", "naïve façade 日本語 🙂🙂 end", "x y \x1c z　 w", "l'été 12345 67890 ==== ~~~~", "ends in blanks   ", "far" + " " * 120_000 + "apart"]
 
 
 def files():
@@ -29,7 +28,8 @@ def walk():
     a = tokenizers.Tokenizer.from_file(files()[0])
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=files()[1])
-    a_bytes = alignment._byte_level_tokens(a)
+    with open(files()[0], encoding="utf-8") as f:
+        a_bytes = {i: t for t, i in alignment.byte_level_vocabulary(f.read()).items()}
     piece = lambda i: bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
 
     def groups(text):
@@ -50,11 +50,6 @@ def walk():
     return groups
 
 
-def as_groups(row):
-    cut = lambda ids, sizes: [ids[e - n:e] for e, n in zip(np.cumsum(sizes), sizes)]
-    return list(zip(cut(row["a_ids"], row["a_sizes"]), cut(row["b_ids"], row["b_sizes"])))
-
-
 def test_groups_equal_a_walk_over_both_token_lists(spark, walk):
     rng = random.Random(5)
     words = ["thing", "Überall", "running,", "x\ny", "🙂", "1234", "it's", "\t", " ", "=====", "a" * 700]
@@ -63,28 +58,26 @@ def test_groups_equal_a_walk_over_both_token_lists(spark, walk):
     expected = sorted((i // 2, walk(t)) for i, t in enumerate(texts))
     assert sum(not g for _, g in expected) == 3         # empty, null, and the one text that is not given back
     for size in (1 << 16, 200):                         # in one piece, and in ranges that also begin inside words
-        got = alignment.align(docs, *files(), range_bytes=size).collect()
-        assert sorted((r["doc_id"], as_groups(r)) for r in got) == expected
+        aligned = alignment.align(docs, *files(), range_bytes=size)
+        got = aligned.join(alignment.groups(aligned), "row").collect()
+        assert sorted((r["doc_id"], [(g["a"], g["b"]) for g in r["groups"]]) for r in got) == expected
     assert alignment.align(docs.where("false"), *files()).count() == 0
 
 
-def test_fragments_compose_in_any_order():
-    files_read = open(files()[0], encoding="utf-8").read(), open(files()[1], "rb").read()
-    tokens = alignment.Tokenizers(*files_read)
+def test_fragments_of_any_division_compose_to_the_whole():
+    with open(files()[0], encoding="utf-8") as a, open(files()[1], "rb") as b:
+        tokens = alignment.Tokenizers(a.read(), b.read())
     text = " Überall naïve running 🙂🙂 tokenization, 日本語 of uncommonness"
     n = len(text.encode())
 
     def fragment(begin, end):
-        ok, *arrays = tokens.fragments([text], np.array([begin]), np.array([end]))
-        return {"ok": ok[0].as_py()} | {k: np.array(v[0].as_py(), np.int64) for k, v in zip(alignment._ARRAYS, arrays)}
-    plain = lambda f: {k: v if k == "ok" else v.tolist() for k, v in f.items()}
-    whole = plain(fragment(0, n))
-    for cut in range(n + 1):
-        assert plain(alignment.compose(fragment(0, cut), fragment(cut, n))) == whole
-    parts = [fragment(i, min(i + 5, n)) for i in range(0, n, 5)]
-    for middle in range(1, len(parts)):
-        left, right = reduce(alignment.compose, parts[:middle]), reduce(alignment.compose, parts[middle:])
-        assert plain(alignment.compose(left, right)) == whole
+        ok, *sides = tokens.fragments([text], np.array([begin]), np.array([end]))
+        return [side[0].as_py() for side in sides]
+    whole = fragment(0, n)
+    assert any(fragment(0, cut)[0][-1] % 2 == 0 for cut in range(12, n))       # some stretches are open at the end
+    for size in range(1, n):
+        parts = [fragment(i, min(i + size, n)) for i in range(0, n, size)]
+        assert [sum(side, []) for side in zip(*parts)] == whole
 
 
 def test_report_counts_links_over_all_documents(spark, walk, tmp_path):

@@ -4,14 +4,14 @@ Both tokenizers cut the same bytes.  Where a token of each ends at the same
 byte, the text can be cut for both, and such cuts divide it into groups of
 tokens that cover the same bytes.
 
-A stretch of text yields a *fragment*: its tokens, and how many of them each
-cut closes.  What lies before a stretch is unknown, so its first group is open
-at the front, and the tokens after its last cut are open at the end.  Two
-neighbouring fragments compose by closing the open end of the first with the
-open front of the second (``compose``).  This is associative, with the
-fragment without tokens as neutral element, so very long texts are divided
-into byte ranges that separate tasks tokenize, and their fragments are
-composed as a tree.
+A stretch of text yields a *fragment*: its tokens in order, each marked if it
+ends a group.  What lies before a stretch is unknown, so its first group is
+open at the front, and the tokens after its last mark are open at the end.
+Two neighbouring fragments compose by putting one after the other, which closes
+the open end of the first with the open front of the second.  This is
+associative, with the fragment without tokens as neutral element.  So very long
+texts are divided into byte ranges that separate tasks tokenize, and their
+fragments are composed as a tree.
 
 A byte range may begin inside a word.  Its task then tokenizes that word as a
 whole and keeps the tokens that end in its range.  A word here runs up to a
@@ -21,6 +21,7 @@ space after a non-blank character: neither tokenizer joins text across it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -30,17 +31,21 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+import tiktoken
+import tokenizers
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from trajlens.llm.tables import read
 from trajlens.storage import stage
 
+# How a byte-level tokenizer divides a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_GAP = re.compile(r"\s{100000}")
 _WORD = re.compile(r"\s+(?:\S++(?:[^\S ]\s*+)?+)*+")
-_CHUNK = 1 << 21                # bytes of text handled at once
-_MEMORY = 300_000               # words whose tokens a worker remembers
+_CHUNK = 1 << 20                # bytes of text handled at once
 _FAN_IN = 8
-_ARRAYS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 _ID_BITS = 20                   # token ids are smaller than this power of two
 
 
@@ -54,7 +59,7 @@ class Ragged:
     @classmethod
     def of(cls, lists: list[list[int]]) -> Ragged:
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        values = np.fromiter((x for part in lists for x in part), np.int32, int(sizes.sum()))
+        values = np.concatenate([np.zeros(0, np.int32), *[np.array(part, np.int32) for part in lists]])
         return cls(values, np.concatenate([[0], np.cumsum(sizes)]))
 
     @classmethod
@@ -62,129 +67,81 @@ class Ragged:
         offsets = lists.offsets.to_numpy().astype(np.int64)
         return cls(lists.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets - offsets[0])
 
-    def arrow(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values, pa.int32()))
-
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.offsets)
-
     def rows(self) -> np.ndarray:
         """The list that each value belongs to."""
-        return np.repeat(np.arange(len(self.offsets) - 1), self.sizes())
-
-    def take(self, lists: np.ndarray) -> Ragged:
-        sizes = self.sizes()[lists]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(offsets[-1]) + np.repeat(self.offsets[lists] - offsets[:-1], sizes)
-        return Ragged(self.values[at], offsets)
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
-    def followed_by(self, other: Ragged) -> Ragged:
-        return Ragged(np.concatenate([self.values, other.values]),
-                      np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]]))
 
+def byte_level_vocabulary(tokenizer: str) -> dict[bytes, int]:
+    """The bytes and id of every token in the JSON text of a byte-level tokenizer, without special tokens.
 
-def _byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of every token of a byte-level vocabulary.
-
-    Such a vocabulary spells each byte as one character: bytes with a visible
+    Such a file spells each byte as one character: bytes with a visible
     Latin-1 character as that one, the others in order from U+0100.
     """
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    out = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        out[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-    return out
+    parsed = json.loads(tokenizer)
+    special = {t["content"] for t in parsed["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
 
 
 class Tokenizers:
-    """Both tokenizers, and the tokens of the words met so far."""
+    """Both tokenizers, and how many bytes each token stands for."""
 
     def __init__(self, byte_bpe: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_str(byte_bpe)
-        self.a.encode_special_tokens = True
+        vocabulary = byte_level_vocabulary(byte_bpe)    # ids grow in the order of the merges, as ranks do
+        self.a = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        n, name = self.b.vocab_size(), self.b.id_to_piece
-        self.a_bytes = _byte_level_tokens(self.a)
+        self.file = byte_bpe
+        name = self.b.id_to_piece
         self.b_bytes = [bytes([int(name(i)[3:5], 16)]) if self.b.is_byte(i) else name(i).replace("▁", " ").encode()
-                        for i in range(n)]
-        self.a_size = np.fromiter(map(len, self.a_bytes), np.int64)
+                        for i in range(self.b.vocab_size())]
         self.b_size = np.fromiter(map(len, self.b_bytes), np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.code: dict[str, int] = {}
-        self.same = np.zeros(0, bool)
-        self.length = np.zeros(0, np.int64)
-        self.a_tokens = self.b_tokens = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
-
-    def codes(self, words: list[str]) -> np.ndarray:
-        """Tokenize the words not met before; a word's code is its place in ``a_tokens`` and ``b_tokens``."""
-        if len(self.code) > _MEMORY:
-            self._forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.code]
-        if new:
-            a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
-            b = self.b.encode([w[1:] for w in new], num_threads=1)      # it puts the space in front itself
-            raw = [w.encode() for w in new]
-            join = lambda table, ids: b"".join([table[i] for i in ids])
-            same = [join(self.a_bytes, x) == w == join(self.b_bytes, y) for x, y, w in zip(a, b, raw)]
-            self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
-            self.same = np.append(self.same, same)
-            self.length = np.append(self.length, [len(w) for w in raw])
-            self.a_tokens = self.a_tokens.followed_by(Ragged.of(a))
-            self.b_tokens = self.b_tokens.followed_by(Ragged.of(b))
-        return np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
+        self.a_size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.a_size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _encode(self, text: str) -> list[int]:
+        if len(text) < 100_000 or not _LONG_GAP.search(text):
+            return self.a.encode_ordinary(text)
+        slower = tokenizers.Tokenizer.from_str(self.file)       # the other library can't split such a text
+        slower.encode_special_tokens = True
+        return slower.encode(text, add_special_tokens=False).ids
 
     def fragments(self, texts: list[str], begin: np.ndarray, end: np.ndarray) -> list[pa.Array]:
-        """One fragment per text, from the tokens that end after its byte ``begin`` and not after ``end``."""
-        words = [_WORD.findall(t) for t in texts]
-        n_words = np.fromiter(map(len, words), np.int64, len(words))
-        codes = self.codes([w for part in words for w in part])
-        row = np.repeat(np.arange(len(texts)), n_words)
-        ok = np.bincount(row, ~self.same[codes], len(texts)) == 0
-        codes, row = codes[ok[row]], row[ok[row]]
-        first_byte = np.concatenate([[0], np.cumsum(np.bincount(row, self.length[codes], len(texts)))]).astype(np.int64)
-
-        def tokens(known: Ragged, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = known.take(codes)
-            ends = np.cumsum(size[found.values])
-            rows = row[found.rows()]
+        """One fragment per text, from the tokens that end after its byte ``begin`` and not after ``end``.
+
+        A text begins with a space, or is empty.
+        """
+        a = [self._encode(t) for t in texts]
+        b = self.b.encode([t[1:] for t in texts], num_threads=1)        # it puts the space in front itself
+        ok, length = np.ones(len(texts), bool), np.zeros(len(texts), np.int64)
+        for i, t in enumerate(texts):
+            raw = t.encode()
+            # A byte-level tokenizer gives back every text, a piece tokenizer changes some.
+            if raw and b"".join([self.b_bytes[x] for x in b[i]]) == raw:
+                length[i] = len(raw)
+            else:
+                ok[i], a[i], b[i] = not raw, [], []
+        first_byte = np.cumsum(length) - length
+
+        def tokens(found: Ragged, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ends, rows = np.cumsum(size[found.values]), found.rows()
             inside = ends - first_byte[rows]
             keep = (inside > begin[rows]) & (inside <= end[rows])
             return found.values[keep], ends[keep], rows[keep]
-        a, a_end, a_row = tokens(self.a_tokens, self.a_size)
-        b, b_end, b_row = tokens(self.b_tokens, self.b_size)
+        a, a_end, a_row = tokens(Ragged.of(a), self.a_size)
+        b, b_end, b_row = tokens(Ragged.of(b), self.b_size)
 
         at = np.searchsorted(b_end, a_end)
         cut = np.flatnonzero(at < len(b_end))
         cut = cut[b_end[at[cut]] == a_end[cut]]         # both tokenizers have a token that ends here
-        cut_row, ids = a_row[cut], []
-        for values, rows, index in ((a, a_row, cut), (b, b_row, at[cut])):
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-            closed = index + 1 - offsets[cut_row]       # tokens of the text up to each cut
-            sizes = np.diff(closed, prepend=0)
-            first = np.flatnonzero(np.diff(cut_row, prepend=-1))
-            sizes[first] = closed[first]
-            ids.append((Ragged(values, offsets), Ragged(sizes, np.searchsorted(cut_row, np.arange(len(texts) + 1)))))
-        (a_ids, a_sizes), (b_ids, b_sizes) = ids
-        return [pa.array(ok), a_ids.arrow(), b_ids.arrow(), a_sizes.arrow(), b_sizes.arrow()]
-
-
-def compose(left: dict, right: dict) -> dict:
-    """The fragment of two neighbouring stretches of text, each a dict of ``ok`` and four arrays."""
-    out = {"ok": left["ok"] and right["ok"]}
-    for side in "ab":
-        sizes = right[f"{side}_sizes"].copy()
-        if len(sizes):                                  # its first group takes in what the left one leaves open
-            sizes[0] += len(left[f"{side}_ids"]) - left[f"{side}_sizes"].sum()
-        out[f"{side}_ids"] = np.concatenate([left[f"{side}_ids"], right[f"{side}_ids"]])
-        out[f"{side}_sizes"] = np.concatenate([left[f"{side}_sizes"], sizes])
-    return out
+        out = [pa.array(ok)]
+        for ids, rows, last in ((a, a_row, cut), (b, b_row, at[cut])):
+            marked = 2 * ids
+            marked[last] += 1
+            out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32()), pa.array(marked)))
+        return out
 
 
 def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
@@ -204,19 +161,17 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         yield "".join(words[first:last + 1]), int(begin - skipped), int(end - skipped)
 
 
-def _compose_tree(pieces: DataFrame) -> DataFrame:
-    """One fragment per ``row``, composed from those of its pieces, eight neighbours at a time."""
-    def join(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("piece").to_pylist()
-        whole = reduce(compose, [r | {k: np.array(r[k], np.int64) for k in _ARRAYS} for r in rows])
-        lists = {k: whole[k].tolist() for k in _ARRAYS}
-        return pa.Table.from_pylist([rows[0] | lists | {"ok": whole["ok"], "piece": rows[0]["piece"] // _FAN_IN}], table.schema)
-    last = pieces.agg(F.max("piece")).first()[0] or 0
+def compose(fragments: DataFrame) -> DataFrame:
+    """One fragment per ``row`` from those of its pieces, eight neighbours at a time."""
+    def joined(c: str) -> Column:
+        return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece", c))), lambda x: x[c])).alias(c)
+    last = fragments.agg(F.max("piece")).first()[0] or 0
     while last > 0:
-        pieces = stage(pieces.groupBy("row", F.floor(F.col("piece") / _FAN_IN)).applyInArrow(join, pieces.schema),
-                       "token_fragments")
+        fragments = stage(fragments.groupBy("row", F.floor(F.col("piece") / _FAN_IN).cast("int").alias("to")).agg(
+            F.first("doc_id").alias("doc_id"), F.every("ok").alias("ok"), joined("a"), joined("b"))
+            .select("row", "doc_id", F.col("to").alias("piece"), "ok", "a", "b"), "token_fragments")
         last //= _FAN_IN
-    return pieces
+    return fragments
 
 
 def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 16) -> DataFrame:
@@ -226,9 +181,9 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
     with a space in front; ``pieces`` that of a piece tokenizer, which puts
     the space there itself.  Names of special tokens inside texts are plain text.
 
-    Returns one row per input row: ``row`` (a unique number), ``doc_id``,
-    ``a_ids`` and ``b_ids`` (token ids in order), ``a_sizes`` and ``b_sizes``
-    (how many of them each group takes).  A null or empty text has empty
+    Returns one row per input row: ``row`` (a unique number), ``doc_id``, and
+    each tokenizer's tokens in order, ``a`` and ``b``: the id times two, plus
+    one if the token ends a group.  ``groups`` spells them out.  A null or empty text has empty
     arrays, and so has one that a tokenizer doesn't give back byte for byte.
     Rows that share a ``doc_id`` stay apart, and other columns are not used.
     Texts longer than ``range_bytes`` are tokenized in ranges by several tasks.
@@ -245,7 +200,7 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
                 found = shared.value["ready"].fragments([t or "" for t in part["text"].to_pylist()],
                                                         part["begin"].to_numpy(), part["end"].to_numpy())
                 yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["piece"], *found],
-                                                 ["row", "doc_id", "piece", "ok", *_ARRAYS])
+                                                 ["row", "doc_id", "piece", "ok", "a", "b"])
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,11 +219,11 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
     whole = rows.where(~is_long).select("row", "doc_id", F.lit(0).alias("piece"), "text", F.lit(0).cast("long").alias("begin"),
                                         F.lit(1 << 62).alias("end"))
     ranges = rows.where(is_long).mapInArrow(divide, f"{key}, text string, begin long, end long").repartition("row", "piece")
-    fragment = f"{key}, ok boolean, {', '.join(f'{c} array<int>' for c in _ARRAYS)}"
-    composed = _compose_tree(stage(ranges.mapInArrow(tokenize, fragment), "token_fragments"))
+    fragment = f"{key}, ok boolean, a array<int>, b array<int>"
+    composed = compose(stage(ranges.mapInArrow(tokenize, fragment), "token_fragments"))
     both = whole.mapInArrow(tokenize, fragment).unionByName(composed)
-    return stage(both.select("row", "doc_id", *[F.when(F.col("ok"), F.col(c)).otherwise(F.array().cast("array<int>")).alias(c)
-                                                for c in _ARRAYS]), "aligned_tokens")
+    tokens = lambda c: F.when(F.col("ok"), F.col(c)).otherwise(F.array().cast("array<int>")).alias(c)
+    return stage(both.select("row", "doc_id", tokens("a"), tokens("b")), "aligned_tokens")
 
 
 def _parts(batch: pa.RecordBatch, size: pa.Array, most: int = _CHUNK) -> Iterator[pa.RecordBatch]:
@@ -281,16 +236,40 @@ def _parts(batch: pa.RecordBatch, size: pa.Array, most: int = _CHUNK) -> Iterato
         at = end
 
 
+def _grouped(part: pa.RecordBatch) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The row of each group, and for both tokenizers all ids and where in them each group ends."""
+    both = [Ragged.column(part[c]) for c in ("a", "b")]
+    ends = [np.flatnonzero(tokens.values & 1) + 1 for tokens in both]
+    return both[0].rows()[ends[0] - 1], [(tokens.values >> 1, end) for tokens, end in zip(both, ends)]
+
+
+def _listed(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+
+def groups(aligned: DataFrame) -> DataFrame:
+    """``row, groups``: in order, the ids ``a`` and ``b`` that cover the same bytes."""
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch, pc.list_value_length(batch["a"])):
+                row, both = _grouped(part)
+                found = pa.StructArray.from_arrays([_listed(pa.array(ids), ends) for ids, ends in both], ["a", "b"])
+                last = np.searchsorted(row, np.arange(part.num_rows), "right")
+                yield pa.RecordBatch.from_arrays([part["row"], _listed(found, last)], ["row", "groups"])
+    return aligned.select("row", "a", "b").mapInArrow(
+        spell_out, "row long, groups array<struct<a: array<int>, b: array<int>>>")
+
+
 def _links(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The linked id pairs of each row, each once, and how often: place of the row, pair, times."""
-    a, b, a_sizes, b_sizes = (Ragged.column(part[c]) for c in _ARRAYS)
-    na, nb = a_sizes.values.astype(np.int64), b_sizes.values.astype(np.int64)
+    row, ((a, a_end), (b, b_end)) = _grouped(part)
+    na, nb = np.diff(a_end, prepend=0), np.diff(b_end, prepend=0)
     n = na * nb
     group = np.repeat(np.arange(len(n)), n)
     nth = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
-    left = a.values[(np.cumsum(na) - na)[group] + nth // nb[group]].astype(np.int64)
-    right = b.values[(np.cumsum(nb) - nb)[group] + nth % nb[group]]
-    keys, times = np.unique(a_sizes.rows()[group] << 2 * _ID_BITS | left << _ID_BITS | right, return_counts=True)
+    left = a[(a_end - na)[group] + nth // nb[group]].astype(np.int64)
+    right = b[(b_end - nb)[group] + nth % nb[group]]
+    keys, times = np.unique(row[group] << 2 * _ID_BITS | left << _ID_BITS | right, return_counts=True)
     return keys >> 2 * _ID_BITS, keys & (1 << 2 * _ID_BITS) - 1, times
 
 
@@ -302,10 +281,10 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, pc.list_value_length(batch["a_ids"])):
+            for part in _parts(batch, pc.list_value_length(batch["a"])):
                 pairs, n = np.unique(_links(part)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-    counts = (aligned.select(*_ARRAYS).mapInArrow(count, "pair long, n long")
+    counts = (aligned.select("a", "b").mapInArrow(count, "pair long, n long")
               .groupBy("pair").agg(F.sum("n").alias("documents")))
     # A first id has at most as many pairs as the second tokenizer has tokens.
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", _ID_BITS)))
@@ -314,14 +293,10 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 def _groups_text(part: pa.RecordBatch) -> pa.Array:
     """Each row's groups as ``a1,a2|b1;a3|b2``."""
-    def grouped(ids: str, sizes: str) -> tuple[pa.Array, np.ndarray]:
-        by_group = Ragged.column(part[sizes])
-        ends = np.concatenate([[0], np.cumsum(by_group.values)])
-        values = pc.cast(pa.array(Ragged.column(part[ids]).values), pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values), ","), by_group.offsets
-    (a, rows), (b, _) = grouped("a_ids", "a_sizes"), grouped("b_ids", "b_sizes")
-    groups = pc.binary_join_element_wise(a, b, "|")
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), groups), ";")
+    row, both = _grouped(part)
+    a, b = (pc.binary_join(_listed(pc.cast(pa.array(ids), pa.string()), ends), ",") for ids, ends in both)
+    last = np.searchsorted(row, np.arange(part.num_rows), "right")
+    return pc.binary_join(_listed(pc.binary_join_element_wise(a, b, "|"), last), ";")
 
 
 def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_000) -> DataFrame:
@@ -345,7 +320,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, documents, best = shared.value
             for batch in batches:
-                for part in _parts(batch, pc.list_value_length(batch["a_ids"])):
+                for part in _parts(batch, pc.list_value_length(batch["a"])):
                     row, pair, times = _links(part)
                     at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
                     here = known[at] == pair if len(known) else np.zeros(len(pair), bool)
@@ -357,7 +332,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_
                               for t in (_groups_text(part) if nth == 0 else [])] or [""] * part.num_rows
                     yield pa.RecordBatch.from_arrays([part["row"], *map(pa.array, sums), pa.array(digest, pa.string())],
                                                      ["row", "n_links", "n_best", "count_sum", "groups_sha256"])
-        return aligned.select("row", *_ARRAYS).mapInArrow(
+        return aligned.select("row", "a", "b").mapInArrow(
             score, "row long, n_links long, n_best long, count_sum long, groups_sha256 string")
     parts = reduce(DataFrame.unionByName, map(scored, range(n_slices)))
     return parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")],
@@ -375,5 +350,5 @@ def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
                     os.path.join(folder, "piece_bpe_32k.model"))
     size = lambda c: F.size(c).cast("long")
     return aligned.join(link_scores(aligned, count_links(aligned)), "row").select(
-        "doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
+        "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size(F.filter("a", lambda x: x % 2 == 1)).alias("n_groups"),
         "n_links", "n_best", "count_sum", "groups_sha256")
