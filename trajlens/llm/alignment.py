@@ -45,6 +45,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _LONG_GAP = re.compile(r"\s{100000}")
 _WORD = re.compile(r"\s+(?:\S++(?:[^\S ]\s*+)?+)*+")
 _CHUNK = 1 << 20                # bytes of text handled at once
+_TOKENS = 1 << 18               # and tokens, which take more room
 _FAN_IN = 8
 _ID_BITS = 20                   # token ids are smaller than this power of two
 
@@ -196,7 +197,7 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
         if "ready" not in shared.value:
             shared.value["ready"] = Tokenizers(*shared.value["files"])
         for batch in batches:
-            for part in _parts(batch, pc.binary_length(batch["text"])):
+            for part in _parts(batch, pc.binary_length(batch["text"]), _CHUNK):
                 found = shared.value["ready"].fragments([t or "" for t in part["text"].to_pylist()],
                                                         part["begin"].to_numpy(), part["end"].to_numpy())
                 yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["piece"], *found],
@@ -226,7 +227,7 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
     return stage(both.select("row", "doc_id", tokens("a"), tokens("b")), "aligned_tokens")
 
 
-def _parts(batch: pa.RecordBatch, size: pa.Array, most: int = _CHUNK) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, size: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
     """Divide a batch into runs of rows whose sizes add up to ``most`` at most, or single rows."""
     total = np.cumsum(pc.fill_null(size, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -251,7 +252,7 @@ def groups(aligned: DataFrame) -> DataFrame:
     """``row, groups``: in order, the ids ``a`` and ``b`` that cover the same bytes."""
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, pc.list_value_length(batch["a"])):
+            for part in _parts(batch, pc.list_value_length(batch["a"]), _TOKENS):
                 row, both = _grouped(part)
                 found = pa.StructArray.from_arrays([_listed(pa.array(ids), ends) for ids, ends in both], ["a", "b"])
                 last = np.searchsorted(row, np.arange(part.num_rows), "right")
@@ -281,7 +282,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, pc.list_value_length(batch["a"])):
+            for part in _parts(batch, pc.list_value_length(batch["a"]), _TOKENS):
                 pairs, n = np.unique(_links(part)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
     counts = (aligned.select("a", "b").mapInArrow(count, "pair long, n long")
@@ -320,7 +321,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, documents, best = shared.value
             for batch in batches:
-                for part in _parts(batch, pc.list_value_length(batch["a"])):
+                for part in _parts(batch, pc.list_value_length(batch["a"]), _TOKENS):
                     row, pair, times = _links(part)
                     at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
                     here = known[at] == pair if len(known) else np.zeros(len(pair), bool)
