@@ -1,5 +1,6 @@
 """Decisions on edge cases, each on small rows made up for the test."""
 
+import os
 import math
 from datetime import datetime
 
@@ -298,15 +299,28 @@ def test_delimited_text_keeps_blanks(spark, tmp_path):
         == [(" a ", 1), ("b ", 2)]
 
 
-def test_changed_input_has_another_version_and_a_stopped_save_is_no_obstacle(spark, tmp_path):
-    from trajlens.operators.persistence import load_model, save_model
+def test_only_a_changed_table_has_another_version(spark, tmp_path):
     from trajlens.storage import input_version
-    folder = str(tmp_path / "in")
-    spark.range(3).write.parquet(folder)
-    before = input_version(spark, folder)
-    spark.range(5).write.mode("append").parquet(folder)
-    assert input_version(spark, folder) != before
+    for name in ("a", "b"):
+        spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    version = lambda *tables: input_version(spark, str(tmp_path), tables)
+    before = version("a"), version("b"), version("a", "b")
+    spark.range(5).write.mode("append").parquet(str(tmp_path / "b.parquet"))
+    assert [version("a") == before[0], version("b") == before[1], version("b", "a") == before[2]] == [True, False, False]
+
+
+def test_stopped_and_repeated_saves_are_no_obstacle(spark, tmp_path):
+    from trajlens.operators.persistence import load_model, save_model
+    from trajlens.storage import param_key, reuse_or_build, work_dir
     model = str(tmp_path / "model")
     spark.range(1).write.parquet(f"{model}/run-stopped/tables/a")
-    save_model(model, {"a": spark.range(4)})
-    assert load_model(spark, model)[0]["a"].count() == 4
+    for n in (4, 6):
+        save_model(model, {"a": spark.range(n)})
+        assert load_model(spark, model)[0]["a"].count() == n
+    # A run whose marker was cut short, as an earlier version could leave it.
+    name = f"cut_short_{tmp_path.name}"
+    run = os.path.join(work_dir(spark), "trajlens", name, param_key({}), "run-1")
+    os.makedirs(run)
+    open(os.path.join(run, "_COMPLETE"), "w").close()
+    assert reuse_or_build(spark, name, {}, lambda: {"t": spark.range(2)})["t"].count() == 2
+    assert reuse_or_build(spark, name, {}, lambda: 1 / 0)["t"].count() == 2

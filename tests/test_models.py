@@ -205,3 +205,35 @@ def test_a_perfect_copy_has_no_distance(spark, sf_mid):
     assert len(rows) == 6 and all(r.value == 0 and r.n > 0 for r in rows)
     empty = realism(real.limit(0), real.limit(0), pv.grid_of(spark, sf_mid, pv.TRACE_BOX)).collect()
     assert len(empty) == 6 and all(r.value is None and r.n == 0 for r in empty)
+
+
+def test_exported_sequences_keep_their_laws(spark, sf_mid):
+    rows = md.export_training_sequences(spark, sf_mid).collect()
+    split = md.sp.train_valid_test_split(md.split_table(spark, sf_mid, dataset="checkin", extras=("category",)))
+    real = {r.tid: r for r in split.groupBy("tid", "label", "split").agg(F.count("*").alias("n"), F.max_by("category", "seq").alias("last")).collect()}
+    codes = sorted(r.category for r in split.select("category").distinct().collect())
+    days, hours = (split.agg(F.count_distinct(c)).first()[0] for c in ("weekday", "hour"))
+    assert {r.tid: (r.label, r.split) for r in rows} == {t: (r.label, r.split) for t, r in real.items()} and rows
+    T, width = len(rows[0].steps), 3 + days + hours + len(codes)
+    for r in rows:
+        assert len(r.steps) == T and {len(v) for v in r.steps} == {width}
+        n = min(real[r.tid].n, T)
+        assert all(not any(v) for v in r.steps[:T - n])
+        assert all(sum(v[2:-1]) == 3 and v[-1] == 1 for v in r.steps[T - n:])
+        assert r.steps[-1][2 + days + hours:-1].index(1) == codes.index(real[r.tid].last)
+        assert r.split != "train" or all(0 <= x <= 1 for v in r.steps for x in v[:2])
+
+
+def test_a_token_leads_to_few_users_however_many_share_a_town(spark):
+    """Made-up users who each keep to a place of their own in one town."""
+    def town(n_users):
+        rows = [(u, 3 * u + t, 45 + (u // 20) * 0.0014, 7 + (u % 20) * 0.0014, t, h) for u in range(n_users) for t in range(3) for h in (8, 20)]
+        return spark.createDataFrame(rows, "label long, tid long, lat double, lon double, weekday int, hour int")
+    pairs = {}
+    for n_users in (60, 240):
+        traj = town(n_users)
+        train, test = traj.where("tid % 3 > 0"), traj.where("tid % 3 = 0")
+        model = lk.fit_linker(train, train.where("tid % 3 = 1"), enc.fit_classes(train))
+        assert lk.evaluate(model, test).first()["accuracy"] > 0.9
+        pairs[n_users] = lk._gains(test, model.weights, model.classes, ["tid"], ()).count() / n_users
+    assert pairs[240] < 1.5 * pairs[60] < 0.3 * 60

@@ -5,9 +5,13 @@ import tempfile
 
 import pandas as pd
 
+from tests.support import assert_same_rows
 from trajlens.sources.tables import Box, read_box, table_path
 from trajlens.streaming import trace_stream as ts
-from trajlens.streaming import upsert
+from trajlens.operators.trajectories import to_trajectories
+from trajlens.plans.points import trace_point_table
+from trajlens.storage import complete_runs
+from trajlens.streaming import uploads, upsert
 from trajlens.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -59,3 +63,36 @@ def test_upsert_is_order_free_and_replay_safe(spark, sf_small):
     assert a.count() > 0
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert a.groupBy("rid").count().filter("count > 1").isEmpty()
+
+
+def test_uploads_in_any_order_give_the_same_trajectories(spark, sf_small, tmp_path):
+    store, points = str(tmp_path / "store"), trace_point_table(spark, sf_small)
+    part = F.pmod(F.minute("ts"), F.lit(5))
+    order = [3, 0, 4, 3, 1, 2, 0]                       # two uploads come twice
+    assert [uploads.merge_upload(points.where(part == i), f"part-{i}", store) for i in order] \
+        == [True, True, True, False, True, True, False]
+    expected = to_trajectories(points, keep_week=True).select("label", "year", "week", "seq", "ts", "lat", "lon")
+    same = lambda a, b: a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    before = uploads.stored_trajectories(spark, store)
+    assert_same_rows(before.drop("n"), expected.toPandas())
+    assert before.agg(F.sum("n")).first()[0] <= points.count()
+    uploads.compact(spark, store)
+    assert same(uploads.stored_trajectories(spark, store), before)
+    assert not uploads.merge_upload(points, "part-2", store)
+
+
+def test_an_upload_rewrites_only_the_user_weeks_it_touches(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [(1, "2024-01-08 10:00:00", 1.0, 2.0), (1, "2024-01-08 11:00:00", 1.0, 2.0), (1, "2024-01-16 10:00:00", 5.0, 5.0),
+            (2, "2024-01-08 10:01:00", 3.0, 3.0), (None, "2024-01-08 10:01:00", 3.0, 3.0), (2, None, 3.0, 3.0)]
+    points = spark.createDataFrame(rows, "label long, ts string, lat double, lon double").withColumn("ts", F.expr("cast(ts as timestamp_ntz)"))
+    uploads.merge_upload(points, "a", store)
+    uploads.merge_upload(points.where("label = 2"), "b", store)     # touches user 2 alone
+    uploads.merge_upload(points.where("false"), "empty", store)
+    os.makedirs(f"{store}/run-99999999T000000-stopped/rows")        # a merge stopped before its marker
+    touched = [spark.read.parquet(f"{run}/rows").select("label").distinct().count() for run in list(complete_runs(spark, store))[:2]]
+    assert touched == [2, 1]
+    got = uploads.stored_trajectories(spark, store, min_points=1).orderBy("label", "ts").collect()
+    assert [(r["label"], r["week"], r["seq"], r["lat"], r["n"]) for r in got] == [
+        (1, 2, 0, 1.0, 1), (1, 2, 1, 1.0, 1), (1, 3, 0, 5.0, 1), (2, 2, 0, 3.0, 2)]
+    assert {r["label"] for r in uploads.stored_trajectories(spark, store).collect()} == {1}

@@ -119,20 +119,20 @@ def _ranges(scaler: DataFrame) -> dict[str, Column]:
 
 
 def normalize(df: DataFrame, scaler: DataFrame, lat: str = "lat", lon: str = "lon",
-              out_lat: str = "lat_n", out_lon: str = "lon_n") -> DataFrame:
-    """Min-max scale to [-1, 1] with the fitted ranges; no clipping, a zero range counts as 1."""
+              out_lat: str = "lat_n", out_lon: str = "lon_n", low: float = -1.0, high: float = 1.0) -> DataFrame:
+    """Min-max scale to ``[low, high]`` with the fitted ranges; no clipping, a zero range counts as 1."""
     r = _ranges(scaler)
-    z_lat = F.lit(-1.0) + (F.col(lat) - r["lat_min"]) * 2 / _span(r["lat_min"], r["lat_max"])
-    z_lon = F.lit(-1.0) + (F.col(lon) - r["lon_min"]) * 2 / _span(r["lon_min"], r["lon_max"])
+    z_lat = F.lit(low) + (F.col(lat) - r["lat_min"]) * (high - low) / _span(r["lat_min"], r["lat_max"])
+    z_lon = F.lit(low) + (F.col(lon) - r["lon_min"]) * (high - low) / _span(r["lon_min"], r["lon_max"])
     return df.withColumn(out_lat, z_lat).withColumn(out_lon, z_lon)
 
 
 def denormalize(df: DataFrame, scaler: DataFrame, lat_n: str = "lat_n", lon_n: str = "lon_n",
-                out_lat: str = "lat", out_lon: str = "lon") -> DataFrame:
-    """Inverse of ``normalize`` with the same zero-range rule."""
+                out_lat: str = "lat", out_lon: str = "lon", low: float = -1.0, high: float = 1.0) -> DataFrame:
+    """Inverse of ``normalize`` with the same range and zero-range rule."""
     r = _ranges(scaler)
-    x_lat = r["lat_min"] + (F.col(lat_n) + 1) * _span(r["lat_min"], r["lat_max"]) / 2
-    x_lon = r["lon_min"] + (F.col(lon_n) + 1) * _span(r["lon_min"], r["lon_max"]) / 2
+    x_lat = r["lat_min"] + (F.col(lat_n) - low) * _span(r["lat_min"], r["lat_max"]) / (high - low)
+    x_lon = r["lon_min"] + (F.col(lon_n) - low) * _span(r["lon_min"], r["lon_max"]) / (high - low)
     return df.withColumn(out_lat, x_lat).withColumn(out_lon, x_lon)
 
 

@@ -7,8 +7,10 @@ bounded.  Order always comes from ``seq``, never from row order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,3 +177,67 @@ def batch_inference(padded: DataFrame, make_predict: Callable, T: int, width: in
                               input_tensor_shapes=[[T, width]])
     flat = flatten_steps(padded)
     return flat.select("tid", score(F.col("x")).alias("score"))
+
+
+def noise_values(key: str, n: int, seed: int) -> Column:
+    """``n`` standard normal numbers for each value of a column, the same in every run with equal ``seed``."""
+    unit = lambda i, which: (F.pmod(F.xxhash64(F.col(key), i, F.lit(which), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return F.transform(F.sequence(F.lit(1), F.lit(n)),
+                       lambda i: F.sqrt(-2 * F.log(unit(i, 0))) * F.cos(2 * math.pi * unit(i, 1)))
+
+
+def batch_generation(padded: DataFrame, make_network: Callable, T: int, k_weekday: int, k_hour: int,
+                     n_noise: int = 100, seed: int = 11, batch_size: int = 256) -> DataFrame:
+    """Run a caller's generator network over all padded trajectories and return the sequences it makes.
+
+    ``make_network`` is called once per Python worker.  It returns a function
+    of the NumPy arrays ``latlon [batch, T, 2]``, ``weekday [batch, T,
+    k_weekday]``, ``hour [batch, T, k_hour]``, ``mask [batch, T]`` and ``noise
+    [batch, n_noise]``, which gives a dict with new arrays ``latlon``,
+    ``weekday`` and ``hour`` of the same shapes; the latter two are scores.
+    The result has the layout of ``split_features`` and the mask of the input,
+    so ``sequences_to_steps`` reads it.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    widths = {"latlon": 2, "weekday": k_weekday, "hour": k_hour}
+
+    def make_flat() -> Callable:
+        network = make_network()
+
+        def predict(latlon, weekday, hour, mask, noise):
+            made = network(latlon, weekday, hour, mask, noise)
+            return np.concatenate([made[name] for name in widths], axis=2).reshape(len(mask), -1)
+        return predict
+    run = predict_batch_udf(make_flat, return_type=ArrayType(DoubleType()), batch_size=batch_size,
+                            input_tensor_shapes=[*([T, width] for width in widths.values()), [T], [n_noise]])
+    flat = [F.flatten(name).cast("array<double>") for name in widths]
+    made = padded.select("tid", "label", "mask", run(
+        *flat, F.col("mask").cast("array<double>"), noise_values("tid", n_noise, seed)).alias("_made"))
+
+    def steps(name: str, first: int) -> Column:
+        step = sum(widths.values())
+        return F.transform(F.sequence(F.lit(0), F.lit(T - 1)),
+                           lambda i: F.slice("_made", i * step + first, widths[name])).alias(name)
+    return made.select("tid", "label", steps("latlon", 1), steps("weekday", 3), steps("hour", 3 + k_weekday), "mask")
+
+
+def step_vectors(rows: DataFrame, sizes: Mapping[str, int], T: int, keep: Sequence[str] = ("label",)) -> DataFrame:
+    """One row per tid with ``steps``: ``T`` vectors ``[lat_n, lon_n, a one-hot per feature, mask]``.
+
+    ``sizes`` names the features in order with their numbers of codes, read
+    from ``<feature>_code``.  Short trajectories are padded in front with
+    zeros, long ones keep their last ``T`` steps.
+    """
+    from trajlens.operators.encoders import one_hot
+    width = 3 + sum(sizes.values())
+    # Only codes are collected; the wide vectors are made from them afterwards.
+    step = F.struct("seq", "lat_n", "lon_n", *[f"{f}_code" for f in sizes])
+    seqs = rows.groupBy("tid", *keep).agg(F.array_sort(F.collect_list(step)).alias("steps"))
+
+    def vector(s: Column) -> Column:
+        hot = [one_hot(s[f"{f}_code"], k).cast("array<double>") for f, k in sizes.items()]
+        return F.concat(F.array(s["lat_n"], s["lon_n"]), *hot, F.array(F.lit(1.0)))
+    return seqs.select("tid", *keep, pad(F.transform(last_steps(F.col("steps"), T), vector), T,
+                                         F.array_repeat(F.lit(0.0), width)).alias("steps"))

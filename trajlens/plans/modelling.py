@@ -6,7 +6,7 @@ needs its train or test side, so all of them see the same split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from trajlens.operators import sequences as sq
 from trajlens.operators import splits as sp
 from trajlens.operators.geohash import geohash_decode as decode_geohash
 from trajlens.operators.geohash import geohash_encode as encode_geohash
-from trajlens.plans.points import dataset_points, trace_point_table
+from trajlens.operators.persistence import save_model
+from trajlens.plans.points import DATASETS, dataset_points, trace_point_table
 from trajlens.operators.trajectories import to_trajectories
-from trajlens.storage import input_version, publish, reuse_or_build
+from trajlens.sources.sinks import write_csv
+from trajlens.storage import fresh_path, input_version, publish, reuse_or_build, stage
 
 SPLIT_MIN_POINTS = 10
 
@@ -35,8 +37,8 @@ def split_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, min_
 
     ``extras`` names further categorical columns that the trajectories carry.
     """
-    params = dict(source=input_version(spark, data_dir), dataset=dataset, test_size=test_size, min_trajectories=min_trajectories,
-                  min_points=min_points, resolution=resolution, seed=seed)
+    params = dict(source=input_version(spark, data_dir, DATASETS[dataset]), dataset=dataset, test_size=test_size,
+                  min_trajectories=min_trajectories, min_points=min_points, resolution=resolution, seed=seed)
     if extras:
         params["extras"] = "+".join(extras)
 
@@ -103,10 +105,10 @@ def length_quantile(spark: SparkSession, data_dir: str, q: float = 0.95) -> Data
 
 
 class FittedEncoders:
-    """Encoders fitted on the train side: vocabulary, scaler, classes and sequence length."""
+    """Encoders fitted on ``train``, by default the train side: vocabulary, scaler, classes and sequence length."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        train = train_side(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, train: DataFrame | None = None):
+        train = train_side(spark, data_dir) if train is None else train
         self.vocab = publish(enc.fit_vocabulary(train), "model/vocabulary")
         self.scaler = publish(enc.fit_scaler(train), "model/scaler")
         self.classes = publish(enc.fit_classes(train), "model/classes")
@@ -214,3 +216,41 @@ def sequences_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded sequences back to trajectory rows, dropping padding and decoding values."""
     padded, fitted = padded_features(spark, data_dir)
     return steps_to_points(sq.sequences_to_steps(padded), fitted)
+
+
+def generate_with_network(spark: SparkSession, data_dir: str, make_network: Callable, seed: int = sp.DEFAULT_SEED,
+                          batch_size: int = 256) -> DataFrame:
+    """One synthetic trajectory per trajectory from a caller's trained network, stored as a headed CSV.
+
+    Encoders and the padded length are fitted on all trajectories of at least
+    ten points.  ``sequences.batch_generation`` says what the network gets and returns.
+    """
+    traj = stage(trajectories(spark, data_dir), "network_input")
+    fitted = FittedEncoders(spark, data_dir, traj)
+    padded, _ = padded_features(spark, data_dir, traj, fitted)
+    made = sq.batch_generation(padded, make_network, fitted.T, fitted.k_weekday, fitted.k_hour, seed=seed, batch_size=batch_size)
+    fake = steps_to_points(sq.sequences_to_steps(made), fitted)
+    return spark.read.option("header", True).schema(fake.schema).csv(write_csv(fake, "exports/network_synthetic"))
+
+
+def export_training_sequences(spark: SparkSession, data_dir: str, low: float = 0.0, high: float = 1.0) -> DataFrame:
+    """Check-in trajectories as padded step vectors with their venue category, for training a network elsewhere.
+
+    Coordinates are scaled to ``[low, high]`` by the train side's ranges, and
+    the padded length fits the train side.  Codes cover all exported rows.  The
+    sequences are stored in a folder per side, the ranges, codes and length in a
+    model folder beside them.  Without a user who has enough trajectories the result is empty.
+    """
+    features = ("weekday", "hour", "category")
+    parts = stage(sp.train_valid_test_split(split_table(spark, data_dir, dataset="checkin", extras=("category",))), "export_rows")
+    train = parts.where("split = 'train'")
+    length = sq.length_quantile(train).first()
+    scaler, vocab = stage(enc.fit_scaler(train), "export_scaler"), stage(enc.fit_vocabulary(parts, features), "export_codes")
+    T = int(length["T"]) if length else 1
+    sizes = {f: 0 for f in features} | {r["feature"]: int(r["size"]) for r in enc.vocab_sizes(vocab, features).collect()}
+    coded = enc.normalize(enc.encode_ordinal(parts, vocab, features), scaler, low=low, high=high)
+    path = fresh_path(spark, "exports/training_sequences")
+    vectors = sq.step_vectors(coded, sizes, T, ("label", "split")).select("tid", "label", "split", "steps")
+    vectors.write.partitionBy("split").parquet(f"{path}/sequences")
+    save_model(f"{path}/encoders", {"scaler": scaler, "codes": vocab}, {"T": T, "range": [low, high], "features": sizes})
+    return spark.read.schema(vectors.schema).parquet(f"{path}/sequences").select(*vectors.columns)

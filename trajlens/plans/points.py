@@ -42,8 +42,9 @@ def track_point_table(spark: SparkSession, data_dir: str, box: str | None = TRAC
     return tracks.track_points(lines, read_box(spark, data_dir, box) if box else None)
 
 
-# Datasets a trajectory model can be trained on, each read inside its own box.
-DATASETS = ("trace", "sensor", "checkin", "track")
+# Datasets a trajectory model can be trained on, and the tables each is read from; all but check-ins inside their own box.
+DATASETS = {"trace": ("gps_trace", "city_boxes"), "sensor": ("sensor_fixes", "sensor_records", "city_boxes"),
+            "checkin": ("checkins",), "track": ("track_lines", "city_boxes")}
 
 
 def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace",

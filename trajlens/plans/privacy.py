@@ -19,7 +19,7 @@ from trajlens.operators import linking as lk
 from trajlens.operators import sequences as sq
 from trajlens.operators import splits as sp
 from trajlens.operators import synthesis as sy
-from trajlens.operators.persistence import load_model, save_model
+from trajlens.operators.persistence import has_model, load_model, save_model
 from trajlens.operators.realism import realism
 from trajlens.operators.trajectories import to_trajectories
 from trajlens.plans.grid import grid_of
@@ -28,15 +28,15 @@ from trajlens.plans.modelling import SPLIT_MIN_POINTS, split_table, test_side, t
 from trajlens.plans.points import DATASETS, TRACE_BOX
 from trajlens.sources.sinks import write_csv
 from trajlens.sources.tables import read_table
-from trajlens.storage import (input_version, list_entries, param_key, path_exists, publish, reuse_or_build, stage,
+from trajlens.storage import (input_version, list_entries, param_key, publish, reuse_or_build, stage,
                               work_dir)
 
 SEED = 11
 
 
-def _model_path(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
-    return os.path.join(work_dir(spark), "trajlens", "models", kind,
-                        param_key(dict(source=input_version(spark, data_dir), **params)))
+def _model_path(spark: SparkSession, kind: str, data_dir: str, dataset: str, **params) -> str:
+    source = input_version(spark, data_dir, DATASETS[dataset])
+    return os.path.join(work_dir(spark), "trajlens", "models", kind, param_key(dict(source=source, dataset=dataset, **params)))
 
 
 def fit_generator_state(train: DataFrame, extras: Sequence[str] = ()) -> dict[str, DataFrame | int]:
@@ -65,9 +65,9 @@ def synth_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_generator(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min",
                      extras: Sequence[str] = ()) -> str:
     """Path of the stored generator of one dataset, fitting and storing it on first use."""
-    path = _model_path(spark, "generator", data_dir, dataset=dataset, resolution=resolution, seed=SEED,
+    path = _model_path(spark, "generator", data_dir, dataset, resolution=resolution, seed=SEED,
                        extras="+".join(extras))
-    if not path_exists(spark, os.path.join(path, "manifest.json")):
+    if not has_model(spark, path):
         split = split_table(spark, data_dir, dataset=dataset, resolution=resolution, extras=extras)
         st = fit_generator_state(split.filter(F.col("split") == "train"), extras)
         save_model(path, {"scaler": st["scaler"], "vocabulary": st["vocabulary"], "generator": st["generator"]},
@@ -118,7 +118,7 @@ def link_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_linker(spark: SparkSession, data_dir: str, dataset: str = "trace", resolution: str = "10min") -> lk.Linker:
     """The linker of one dataset, fitted and stored on first use and restored after that."""
-    params = dict(source=input_version(spark, data_dir), dataset=dataset, resolution=resolution)
+    params = dict(source=input_version(spark, data_dir, DATASETS[dataset]), dataset=dataset, resolution=resolution)
     split = lambda: split_table(spark, data_dir, dataset=dataset, resolution=resolution)
     return lk.Linker(**reuse_or_build(spark, "models/linker", params, lambda: fit_on_split(split()).tables()))
 

@@ -18,7 +18,7 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,12 +71,16 @@ def list_entries(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file that appears under its name only when it is complete."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    part = p.suffix(f".{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -89,14 +93,33 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def input_version(spark: SparkSession, path: str) -> str:
-    """The folder with the paths, sizes and times of its files, so that changed input has another key."""
-    fs, p = _fs(spark, path)
-    files, found = fs.listFiles(p, True), []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
-    return "\n".join([path, *sorted(found)])
+def complete_runs(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The complete runs of a folder, oldest first, and what their markers say; a marker cut short doesn't count."""
+    found = {}
+    for run in list_children(spark, folder):
+        if path_exists(spark, f"{run}/{COMPLETE_MARKER}"):
+            try:
+                found[run] = json.loads(read_marker(spark, f"{run}/{COMPLETE_MARKER}"))
+            except json.JSONDecodeError:
+                continue
+    return found
+
+
+def run_name() -> str:
+    """A new folder name; names sort by the time they were made."""
+    return f"run-{time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:10]}"
+
+
+def input_version(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """The tables' paths with the sizes and times of their files, so that changed input has another key."""
+    found = [data_dir]
+    for table in sorted(tables):
+        fs, p = _fs(spark, f"{data_dir}/{table}.parquet")
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join([found[0], *sorted(found[1:])])
 
 
 def param_key(params: Mapping[str, object]) -> str:
@@ -112,8 +135,7 @@ def param_key(params: Mapping[str, object]) -> str:
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the work folder."""
-    run = f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
-    return os.path.join(work_dir(spark), _ROOT, *parts, run)
+    return os.path.join(work_dir(spark), _ROOT, *parts, run_name())
 
 
 def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -150,12 +172,9 @@ def reuse_or_build(spark: SparkSession, name: str, params: Mapping[str, object],
     written after all tables, so a partial run is never read.
     """
     base = os.path.join(work_dir(spark), _ROOT, name, param_key(params))
-    for run in list_children(spark, base):
-        marker = f"{run}/{COMPLETE_MARKER}"
-        if path_exists(spark, marker):
-            schemas = json.loads(read_marker(spark, marker))
-            return {t: _read_table(spark, f"{run}/{t}", s) for t, s in schemas.items()}
-    run = os.path.join(base, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}")
+    for run, schemas in complete_runs(spark, base).items():
+        return {t: _read_table(spark, f"{run}/{t}", s) for t, s in schemas.items()}
+    run = os.path.join(base, run_name())
     tables = build()
     schemas = {}
     for t, df in tables.items():
