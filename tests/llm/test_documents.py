@@ -160,10 +160,19 @@ def test_packing_places_every_word_once_without_conflicts(docs, texts):
         assert part["n_words"].sum() == len(words(texts[i]))
     for _, part in plan.sort_values("position").groupby("sequence_id"):
         assert part["n_words"].sum() <= 200
+        part = part[part["n_words"] > 0]        # a text without words conflicts with none
         assert len({(texts[i] or "").lower() for i in part["doc_id"]}) == len(part)
         assert sum(i % 3 != 0 for i in part["doc_id"]) <= 2
 
 
+def test_texts_without_words_open_no_sequences(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 50), "s") for i in range(10)] + [(i, ("", None, " \n")[i % 3], "s") for i in range(10, 300)]
+    plan = packing.pack_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=200).toPandas()
+    assert sorted(plan["doc_id"]) == list(range(300))
+    assert plan.groupby("sequence_id")["n_words"].sum().min() > 0
+
+
 def test_near_copies_are_packed_apart(spark):
     # Made-up copies of one text, each with another last word.
     rng = random.Random(8)

@@ -59,8 +59,8 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4, n
 
     Documents are dealt by key into groups of about 4,096, and each group is
     packed on its own, so the work grows with the corpus and a large source is
-    spread over all groups.  Empty and null texts take a place of length zero;
-    null sources count as one source; repeated rows are packed like any others.
+    spread over all groups.  Texts without words take a place of length zero in
+    any sequence; null sources count as one source; repeated rows are packed like any others.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -86,7 +86,8 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 4, n
         # Documents that fill their sequences exactly have nothing left to pack.
         whole = (group["rest"] == 0) & (group["words"] > 0)
         loose = group[~whole]
-        bits = lambda codes: [1 << int(c) for c in codes]
+        # A text without words takes no room and is in nobody's way.
+        bits = lambda codes: [1 << int(c) if words else 0 for c, words in zip(codes, loose["words"])]
         label = loose.groupby(["source", "part"], sort=False).ngroup()
         copies, near = (bits(pd.factorize(loose[c])[0]) for c in ("cluster", "near"))
         clusters = [c | n << len(loose) for c, n in zip(copies, near)]
