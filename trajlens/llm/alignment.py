@@ -25,6 +25,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -162,6 +163,18 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         yield "".join(words[first:last + 1]), int(begin - skipped), int(end - skipped)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python fewer rows at once: rows with whole texts or their tokens are wide, and a batch is held in full."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def compose(fragments: DataFrame) -> DataFrame:
     """One fragment per ``row`` from those of its pieces, eight neighbours at a time."""
     def joined(c: str) -> Column:
@@ -221,10 +234,14 @@ def align(docs: DataFrame, byte_bpe: str, pieces: str, range_bytes: int = 1 << 1
                                         F.lit(1 << 62).alias("end"))
     ranges = rows.where(is_long).mapInArrow(divide, f"{key}, text string, begin long, end long").repartition("row", "piece")
     fragment = f"{key}, ok boolean, a array<int>, b array<int>"
-    composed = compose(stage(ranges.mapInArrow(tokenize, fragment), "token_fragments"))
+    spark = docs.sparkSession
+    with _small_batches(spark):
+        fragments = stage(ranges.mapInArrow(tokenize, fragment), "token_fragments")
+    composed = compose(fragments)
     both = whole.mapInArrow(tokenize, fragment).unionByName(composed)
     tokens = lambda c: F.when(F.col("ok"), F.col(c)).otherwise(F.array().cast("array<int>")).alias(c)
-    return stage(both.select("row", "doc_id", tokens("a"), tokens("b")), "aligned_tokens")
+    with _small_batches(spark):
+        return stage(both.select("row", "doc_id", tokens("a"), tokens("b")), "aligned_tokens")
 
 
 def _parts(batch: pa.RecordBatch, size: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
@@ -311,7 +328,8 @@ def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_
     holds does not grow with the corpus.
     """
     spark = aligned.sparkSession
-    counts = stage(counts, "link_counts")
+    with _small_batches(spark):
+        counts = stage(counts, "link_counts")
     n_slices = -(-counts.count() // slice_pairs) or 1
 
     def scored(nth: int) -> DataFrame:
@@ -335,7 +353,8 @@ def link_scores(aligned: DataFrame, counts: DataFrame, slice_pairs: int = 2_000_
                                                      ["row", "n_links", "n_best", "count_sum", "groups_sha256"])
         return aligned.select("row", "a", "b").mapInArrow(
             score, "row long, n_links long, n_best long, count_sum long, groups_sha256 string")
-    parts = reduce(DataFrame.unionByName, map(scored, range(n_slices)))
+    with _small_batches(spark):
+        parts = stage(reduce(DataFrame.unionByName, map(scored, range(n_slices))), "link_scores")
     return parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")],
                                     F.max("groups_sha256").alias("groups_sha256"))
 
