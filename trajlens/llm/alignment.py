@@ -369,6 +369,8 @@ def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     aligned = align(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                     os.path.join(folder, "piece_bpe_32k.model"))
     size = lambda c: F.size(c).cast("long")
-    return aligned.join(link_scores(aligned, count_links(aligned)), "row").select(
-        "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size(F.filter("a", lambda x: x % 2 == 1)).alias("n_groups"),
-        "n_links", "n_best", "count_sum", "groups_sha256")
+    # Only sizes are joined, not the tokens.
+    sizes = aligned.select("row", "doc_id", size("a").alias("n_a"), size("b").alias("n_b"),
+                           size(F.filter("a", lambda x: x % 2 == 1)).alias("n_groups"))
+    return sizes.join(link_scores(aligned, count_links(aligned)), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
