@@ -7,10 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trajlens.plans.points import sensor_point_table, track_point_table, trace_point_table
+from trajlens.plans import rejects
+from trajlens.plans.points import (dataset_points, refresh_points, sensor_point_table, track_point_table,
+                                   trace_point_table)
 from trajlens.sources import layout, sensor
 from trajlens.sources.schemas import SENSOR_FIXES, SENSOR_RECORDS
-from trajlens.sources.tables import SchemaMismatch, read_box, read_layout, read_table, table_path, validate_schema
+from trajlens.sources.tables import (Box, SchemaMismatch, read_box, read_layout, read_table, table_path,
+                                     validate_schema)
 from trajlens.sources.tracks import read_track_tree, track_points
 
 
@@ -55,3 +58,32 @@ def test_schema_validation_rejects_missing_and_wrong_columns(spark):
     bad = spark.createDataFrame([(1, "x")], "rid long, unix string").schema
     with pytest.raises(SchemaMismatch):
         validate_schema(bad, SENSOR_FIXES, "fixes")
+
+
+def test_points_are_ingested_again_only_for_changed_input(spark, sf_small, tmp_path):
+    for table in ("gps_trace", "track_lines", "city_boxes"):
+        read_table(spark, sf_small, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    refresh = lambda: [refresh_points(spark, str(tmp_path), d)[1] for d in ("trace", "track")]
+    assert refresh() == [True, True] and refresh() == [False, False]
+    raw = trace_point_table(spark, str(tmp_path))
+    stored = dataset_points(spark, str(tmp_path))
+    assert raw.exceptAll(stored).count() == 0 and stored.count() == raw.count()
+    assert all("point_store" in f for f in stored.inputFiles())
+    # A wider box of the trace's city leaves the track files' points as they are.
+    boxes = read_table(spark, sf_small, "city_boxes")
+    wider = boxes.withColumn("north", F.col("north") + (F.col("name") == "riverside").cast("double"))
+    wider.write.mode("overwrite").parquet(f"{tmp_path}/city_boxes.parquet")
+    assert refresh() == [True, False]
+
+
+def test_refused_rows_are_stored_with_their_reason(spark, tmp_path):
+    # Readings made up for the test: one without a record, one outside, three of one record with two identical.
+    fixes = spark.createDataFrame([(1, 5, 0.5, 0.5), (1, 5, 0.5, 0.5), (1, 7, 0.5, 0.5), (2, 5, 3.0, 0.5), (3, 5, 0.5, 0.5)],
+                                  "rid long, unix long, lat double, lon double")
+    records = spark.createDataFrame([(1, "gps"), (2, "gps"), (3, "wlan")], "rid long, type string")
+    rows = rejects.sensor_outcomes(fixes, records, Box("square", 0, 1, 0, 1))
+    path = f"{tmp_path}/refused"
+    assert rejects.quarantine(rows, path) == {"kept": 1, "record": 1, "outside": 1, "repeated": 2}
+    assert sorted((r.outcome, r.rid, r.unix) for r in spark.read.parquet(path).collect()) == [
+        ("outside", 2, 5), ("record", 3, 5), ("repeated", 1, 5), ("repeated", 1, 7)]
+    assert rejects.quarantine(rows.where("rid > 9"), f"{tmp_path}/none") == {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trajlens.plans.points import trace_point_table
+from trajlens.plans.points import dataset_points
 from trajlens.sources import layout, tracks
 from trajlens.sources.tables import read_table
 from trajlens.storage import fresh_path
@@ -21,5 +21,5 @@ def clean_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_month_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace points stored one folder per user and month, read back with both taken from the path."""
     path = fresh_path(spark, "layout/user_month")
-    layout.write_user_month(trace_point_table(spark, data_dir), path)
+    layout.write_user_month(dataset_points(spark, data_dir), path)
     return layout.read_user_month(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trajlens.functions.time import date_text, time_text
 from trajlens.operators import grid as g
 from trajlens.operators.trajectories import to_trajectories
-from trajlens.plans.points import SENSOR_BOX, TRACE_BOX, trace_point_table
+from trajlens.plans.points import SENSOR_BOX, TRACE_BOX, dataset_points
 from trajlens.sources import sensor
 from trajlens.sources.sinks import write_csv
 from trajlens.sources.tables import read_table
@@ -25,7 +25,7 @@ def grid_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = trace_point_table(spark, data_dir)
+    pts = dataset_points(spark, data_dir)
     return g.grid_assign(pts, grid_of(spark, data_dir, TRACE_BOX))
 
 
@@ -79,7 +79,7 @@ def user_home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination counts of moves between grid cells along trajectories."""
-    traj = to_trajectories(trace_point_table(spark, data_dir))
+    traj = to_trajectories(dataset_points(spark, data_dir))
     cells = g.grid_assign(traj, grid_of(spark, data_dir, TRACE_BOX))
     return g.cell_transitions(cells)
 

@@ -11,7 +11,7 @@ from trajlens.operators import sequences as sq
 from trajlens.operators.bbox import join_regions
 from trajlens.operators.trajectories import to_trajectories
 from trajlens.plans.grid import trace_cells
-from trajlens.plans.points import all_source_points, checkin_point_table, trace_point_table
+from trajlens.plans.points import all_source_points, checkin_point_table, dataset_points
 from trajlens.sources.tables import read_table
 
 HLL_LG_K = 14
@@ -36,7 +36,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str,
     the histogram is small and gives the exact order statistic, which lies
     within any rank tolerance.
     """
-    return sq.length_quantiles(to_trajectories(trace_point_table(spark, data_dir)), qs)
+    return sq.length_quantiles(to_trajectories(dataset_points(spark, data_dir)), qs)
 
 
 def haversine_steps(traj: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def haversine_steps(traj: DataFrame) -> DataFrame:
 
 def trajectory_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles, step count and time span of every trajectory, in one pass per trajectory."""
-    traj = to_trajectories(trace_point_table(spark, data_dir))
+    traj = to_trajectories(dataset_points(spark, data_dir))
     w = Window.partitionBy("tid").orderBy("seq")
     km = haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
     steps = traj.select("tid", "label", "ts", rounded_miles(km).alias("m"))
@@ -87,4 +87,4 @@ def region_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def haversine_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded-haversine miles between consecutive points of every trajectory."""
-    return haversine_steps(to_trajectories(trace_point_table(spark, data_dir)))
+    return haversine_steps(to_trajectories(dataset_points(spark, data_dir)))

@@ -17,7 +17,7 @@ from trajlens.operators import splits as sp
 from trajlens.operators.geohash import geohash_decode as decode_geohash
 from trajlens.operators.geohash import geohash_encode as encode_geohash
 from trajlens.operators.persistence import save_model
-from trajlens.plans.points import DATASETS, dataset_points, trace_point_table
+from trajlens.plans.points import DATASETS, dataset_points
 from trajlens.operators.trajectories import to_trajectories
 from trajlens.sources.sinks import write_csv
 from trajlens.storage import fresh_path, input_version, publish, reuse_or_build, stage
@@ -96,7 +96,7 @@ def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each categorical trajectory column."""
     from trajlens.operators.trajectories import to_trajectories as build
-    return enc.distinct_sizes(build(trace_point_table(spark, data_dir)))
+    return enc.distinct_sizes(build(dataset_points(spark, data_dir)))
 
 
 def length_quantile(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
@@ -161,7 +161,7 @@ def denormalize_coords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trajectories_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_trajectories(trace_point_table(spark, data_dir))
+    return to_trajectories(dataset_points(spark, data_dir))
 
 
 def geohash_encode(spark: SparkSession, data_dir: str, precision: int = 8) -> DataFrame:

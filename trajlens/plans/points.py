@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from trajlens.sources import checkins as ck
 from trajlens.sources import sensor, tracks, trace
 from trajlens.sources.tables import read_box, read_table
-from trajlens.storage import publish
+from trajlens.storage import input_version, publish, reuse_or_build
 
 TRACE_BOX = "riverside"
 SENSOR_BOX = "lakeside"
@@ -47,20 +48,43 @@ DATASETS = {"trace": ("gps_trace", "city_boxes"), "sensor": ("sensor_fixes", "se
             "checkin": ("checkins",), "track": ("track_lines", "city_boxes")}
 
 
+_INGEST = {"trace": (trace_point_table, TRACE_BOX), "sensor": (sensor_point_table, SENSOR_BOX),
+           "checkin": (checkin_point_table, None), "track": (track_point_table, TRACK_BOX)}
+
+
+def refresh_points(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame, bool]:
+    """The stored points of one dataset, and whether its raw rows had to be read for them.
+
+    Points are ingested again when a file of the dataset's own raw tables or
+    the edges of its city box have changed.  A run stopped midway leaves no
+    points that a later run would read.
+    """
+    if dataset not in _INGEST:
+        raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(_INGEST)}")
+    read, box = _INGEST[dataset]
+    source = input_version(spark, data_dir, [t for t in DATASETS[dataset] if t != "city_boxes"])
+    if box:
+        source += f"\n{read_box(spark, data_dir, box)}"
+    ingested = []
+
+    def build() -> dict[str, DataFrame]:
+        ingested.append(dataset)
+        return {"points": read(spark, data_dir)}
+    return reuse_or_build(spark, f"point_store/{dataset}", {"source": source}, build)["points"], bool(ingested)
+
+
 def dataset_points(spark: SparkSession, data_dir: str, dataset: str = "trace",
                    extras: Sequence[str] = ()) -> DataFrame:
-    """Points ``label, ts, lat, lon`` of one dataset, as its ingest job keeps them, and the ``extras`` it has."""
-    if dataset == "trace":
-        df = trace_point_table(spark, data_dir)
-    elif dataset == "sensor":
-        df = sensor_point_table(spark, data_dir)
-    elif dataset == "checkin":
-        df = checkin_point_table(spark, data_dir)
-    elif dataset == "track":
-        df = track_point_table(spark, data_dir)
-    else:
-        raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(DATASETS)}")
-    return df.select("label", "ts", "lat", "lon", *extras)
+    """Stored points ``label, ts, lat, lon`` of one dataset, as its ingest job keeps them, and the ``extras`` it has."""
+    return refresh_points(spark, data_dir, dataset)[0].select("label", "ts", "lat", "lon", *extras)
+
+
+def refresh_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored points of all datasets up to date: ``source, ingested, points, users``."""
+    found = {name: refresh_points(spark, data_dir, name) for name in _INGEST}
+    parts = [df.agg(F.lit(name).alias("source"), F.lit(ingested).alias("ingested"), F.count("*").alias("points"),
+                    F.count_distinct("label").alias("users")) for name, (df, ingested) in found.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ingest_gps_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,29 +33,34 @@ def read_track_tree(spark: SparkSession, root: str, pattern: str = "*/Trajectory
         F.col("value").alias("line"))
 
 
-def track_points(lines: DataFrame, box: Box | None = None) -> DataFrame:
-    """Points ``label, ts, lat, lon`` of the fix lines, inside the box when one is given.
+def parse_fixes(lines: DataFrame, *keep: str) -> DataFrame:
+    """Every line's ``label, ts, lat, lon``, whether it is a fix line (``is_fix``) and the columns in ``keep``.
 
-    The line is split once per row: every parsed field and a single ``ok``
-    flag come out of one projection, so the filter tests one column instead
-    of repeating the parse in each condition.
+    The line is split once per row: all parsed fields and the flag come out
+    of one projection, so a filter tests one column instead of repeating the
+    parse in each condition.
     """
     text = F.regexp_replace("line", f"^{_WS_RUN}|{_WS_RUN}$", "")
     fields = F.split(text, ",", -1)
-    parsed = lines.select(F.col("user_dir").cast("long").alias("label"), fields.alias("_f"))
+    parsed = lines.select(F.col("user_dir").cast("long").alias("label"), fields.alias("_f"), *keep)
     lat = F.element_at(F.col("_f"), 1).try_cast("double")
     lon = F.element_at(F.col("_f"), 2).try_cast("double")
     date = F.element_at(F.col("_f"), 6)
     tod = F.element_at(F.col("_f"), 7)
     ts = F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$") & tod.rlike(r"^\d{2}:\d{2}:\d{2}$"),
                 parse_wallclock(F.concat_ws(" ", date, tod), "yyyy-MM-dd HH:mm:ss"))
-    typed = parsed.select("label", F.size("_f").alias("_n"), lat.alias("lat"), lon.alias("lon"), ts.alias("ts"))
+    typed = parsed.select("label", F.size("_f").alias("_n"), lat.alias("lat"), lon.alias("lon"), ts.alias("ts"), *keep)
     ok = ((F.col("_n") == 7) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
           & F.col("ts").isNotNull() & F.col("label").isNotNull())
+    return typed.select("label", "ts", "lat", "lon", F.coalesce(ok, F.lit(False)).alias("is_fix"), *keep)
+
+
+def track_points(lines: DataFrame, box: Box | None = None) -> DataFrame:
+    """Points ``label, ts, lat, lon`` of the fix lines, inside the box when one is given."""
+    ok = F.col("is_fix")
     if box is not None:
         ok = ok & in_box("lat", "lon", box.south, box.north, box.west, box.east)
-    flagged = typed.select("label", "ts", "lat", "lon", F.coalesce(ok, F.lit(False)).alias("_ok"))
-    return flagged.filter(F.col("_ok")).drop("_ok")
+    return parse_fixes(lines).filter(ok).select("label", "ts", "lat", "lon")
 
 
 def clean_whitespace(lines: DataFrame, col: str = "line") -> DataFrame:
