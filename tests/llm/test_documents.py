@@ -4,7 +4,8 @@ import hashlib
 import itertools
 import random
 import re
-from collections import defaultdict
+import time
+from collections import Counter, defaultdict
 
 import pytest
 import xxhash
@@ -216,6 +217,34 @@ def test_personal_data_spans(spark):
     assert all(not got[i][k] for i in (2, 3, 4) for k in ("email", "ip", "card", "phone", "iban"))
 
 
+def test_texts_full_of_personal_data_take_time_in_line_with_their_length(spark):
+    # Addresses made up for the test.
+    parts = [f"u{i}@ex.org" for i in range(20_000)]
+    text = " ".join(parts)
+    found = pii.find_personal_data(spark.createDataFrame([(1, text), (2, "a@b.c")], "doc_id long, text string"))
+    started = time.monotonic()
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["email"]] for r in found.select("doc_id", "email").collect()}
+    assert time.monotonic() - started < 30
+    assert [text[a:b] for a, b in got[1]] == parts and got[2] == [(0, 5)]
+
+
+def test_columns_named_like_results_or_steps(spark):
+    line = "a line of at least forty characters, found everywhere"
+    rows = spark.createDataFrame([(i, line) for i in range(6)], "doc_id long, text string")
+    extra = ("cut", "row", "lines_dropped", "_key", "_start", "start", "lane", "key", "shard", "slot", "rows")
+    clashing = rows.select("*", *[F.lit("x").alias(c) for c in extra])
+    kept = lines.drop_repeated_lines(clashing)
+    assert sorted(kept.columns) == sorted(clashing.columns)
+    assert {(r["doc_id"], r["text"], r["lines_dropped"], r["cut"]) for r in kept.collect()} == {
+        (i, line if i == 5 else "", int(i != 5), "x") for i in range(6)}
+    placed = sharding.assign_shards(clashing, 3)
+    assert sorted(placed.columns) == sorted([*clashing.columns, "grown_shard"])
+    taken = [(r["shard"], r["slot"]) for r in placed.collect()]
+    sizes = Counter(shard for shard, _ in taken)
+    assert sorted(taken) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert {r["start"] for r in placed.collect()} == {"x"}
+
+
 def test_ibans_end_at_their_country_s_length(spark):
     # Made-up texts around the usual sample IBANs.
     german, british, norwegian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"

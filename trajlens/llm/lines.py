@@ -50,7 +50,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
 
     Lines are compared without surrounding blanks and without ASCII case;
     lines under ``min_chars`` code points stay.  All columns are returned with
-    ``text`` rewritten, and ``lines_dropped`` counts what went.  Null texts stay null, rows that share a ``doc_id``
+    ``text`` rewritten, and ``lines_dropped`` counts what went, in place of a given column of that name.  Null texts stay null, rows that share a ``doc_id``
     count as one document, and rows without one stay as they are.
     ``log2_bits`` sizes each filter (2**27 bits are 16 MB); a smaller one only
     shuffles more lines.
@@ -75,8 +75,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     rows = docs.select(F.struct("*").alias("row"))
     cut = (rows.join(drops, F.col("row.doc_id") == F.col("_id"), "left")
            .withColumn("cut", _without("row.text", "_drop")))
-    return cut.select("row.*", "cut").withColumns({"text": F.col("cut.text"), "lines_dropped": F.col("cut.dropped")}
-                                                  ).select(*docs.columns, "lines_dropped")
+    kept = [(F.col("cut.text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_dropped"]
+    return cut.select(*kept, F.col("cut.dropped").alias("lines_dropped"))
 
 
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:

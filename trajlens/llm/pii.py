@@ -40,6 +40,8 @@ _IBANS = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n -
 _IBAN = rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=((?:{_IBANS})(?![A-Za-z0-9])))[A-Z0-9]{{4}}"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NEAR = 40
+# Matches handled at once: Spark copies the state at every step, so the spans found so far must stay out of it.
+_PART = 128
 
 
 def _digits(match: Column) -> Column:
@@ -110,10 +112,18 @@ def spans(text: Column, kind: Kind) -> Column:
                           moved(end, F.array_append(state["spans"], span))).otherwise(
                               moved(state["done"], state["spans"]))
 
+        def add_part(state: Column, first: Column) -> Column:
+            last = F.least(first + _PART, F.size(found)) - 1
+            part = F.aggregate(F.sequence(first, last), F.struct(state["at"].alias("at"), state["done"].alias("done"),
+                                                                 none.alias("spans")), add)
+            joined = lambda p: F.struct(p["at"].alias("at"), p["done"].alias("done"),
+                                        F.array_append(state["parts"], p["spans"]).alias("parts"))
+            return F.get(F.transform(F.array(part), joined), F.lit(0))
+
         # ``at`` is where the next gap begins, ``done`` where the last confirmed span ends.
-        begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("done"), none.alias("spans"))
-        each = F.sequence(F.lit(0), F.size(found) - 1)
-        return F.when(F.size(found) > 0, F.aggregate(each, begin, add, lambda s: s["spans"])).otherwise(none)
+        begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("done"), F.slice(F.array(none), 1, 0).alias("parts"))
+        firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(_PART))
+        return F.when(F.size(found) > 0, F.aggregate(firsts, begin, add_part, lambda s: F.flatten(s["parts"]))).otherwise(none)
 
     # One struct in an array binds both cuts to a lambda variable: the text is scanned once for each.
     cut = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)).alias("found"),

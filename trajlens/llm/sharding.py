@@ -46,7 +46,7 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Columns ``shard``, ``slot`` and ``grown_shard`` beside the given ones.
+    """Columns ``shard``, ``slot`` and ``grown_shard`` beside the given ones, in place of any of the same names.
 
     ``slot`` numbers the rows of a shard from 0 without gaps.  Each shard is
     numbered in lanes of hashed keys, in parallel; a lane starts after the
@@ -54,17 +54,17 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     1024 rows per shard.  ``grown_shard`` is the shard with one more shard.
     Repeated rows all get a slot; rows without a key share one shard.
     """
-    lane = F.pmod(F.xxhash64(F.col(key), F.lit("lane")), F.lit(_LANES)).cast("int")
-    placed = docs.withColumn("shard", shard_of(F.col(key), shards)).withColumn("_lane", lane)
-    counts = placed.groupBy("shard", "_lane").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "_lane", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("shard", "_lane").orderBy(key)
-    return (placed.withColumn("_nth", F.row_number().over(within) - 1)
-            .join(F.broadcast(starts), ["shard", "_lane"])
-            .withColumn("slot", F.col("_start") + F.col("_nth"))
-            .withColumn("grown_shard", shard_of(F.col(key), shards + 1))
-            .select(*docs.columns, "shard", "slot", "grown_shard"))
+    # Given columns stay in one struct until the end, so that none clashes with those made here.
+    placed = docs.select(F.struct("*").alias("row"), F.col(key).alias("key")).withColumns({
+        "shard": shard_of(F.col("key"), shards), "lane": F.pmod(F.xxhash64("key", F.lit("lane")), F.lit(_LANES)).cast("int")})
+    counts = placed.groupBy("shard", "lane").agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "lane", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("shard", "lane").orderBy("key")
+    made = {"shard": F.col("shard"), "slot": F.col("start") + F.col("nth"), "grown_shard": shard_of(F.col("key"), shards + 1)}
+    return (placed.withColumn("nth", F.row_number().over(within) - 1).join(F.broadcast(starts), ["shard", "lane"])
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in made],
+                    *[value.alias(name) for name, value in made.items()]))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
