@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from trajlens.operators import encoders as enc
 from trajlens.operators import linking as lk
 from trajlens.operators.realism import largest_share_gap, realism, share_distance
+from trajlens.operators.synthesis import discriminate
 from trajlens.plans import modelling as md
 from trajlens.plans import privacy as pv
 from trajlens.sources.sinks import write_csv
@@ -69,6 +71,21 @@ def test_discriminator_reports_both_sides(spark, sf_mid):
         assert 0 <= r.accuracy <= 1 and r.log_loss >= 0
 
 
+def test_discriminator_works_in_a_session_with_tags_and_observations(spark):
+    # Made-up trajectories in two places.  Both features leave state in the session that tasks cannot be sent.
+    rows = [(t, 40.0 + 0.01 * i, 20.0, (t + i) % 7, (3 * i) % 24) for t in range(6) for i in range(4)]
+    steps = spark.createDataFrame(rows, "tid long, lat double, lon double, weekday int, hour int")
+    seen = Observation()
+    spark.addTag("report")
+    try:
+        steps.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+        got = {r.side: r for r in discriminate(steps, steps.withColumn("lat", F.col("lat") + 1), max_iter=5).collect()}
+    finally:
+        spark.removeTag("report")
+    assert seen.get == {"n": 24}
+    assert {side: (r.n, r.accuracy) for side, r in got.items()} == {"real": (6, 1.0), "synthetic": (6, 1.0), "mean": (12, 1.0)}
+
+
 def test_every_dataset_gives_typed_points(spark, sf_small):
     from trajlens.plans.points import DATASETS, dataset_points
     for dataset in DATASETS:
