@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trajlens.functions.time import date_text, time_text
 from trajlens.operators import grid as g
 from trajlens.operators.trajectories import to_trajectories
-from trajlens.plans.points import SENSOR_BOX, TRACE_BOX, dataset_points
+from trajlens.plans.points import SENSOR_BOX, TRACE_BOX, dataset_points, trace_point_table
 from trajlens.sources import sensor
 from trajlens.sources.sinks import write_csv
 from trajlens.sources.tables import read_table
@@ -25,8 +25,8 @@ def grid_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = dataset_points(spark, data_dir)
-    return g.grid_assign(pts, grid_of(spark, data_dir, TRACE_BOX))
+    """Trace points with their cell, in one pass over the trace whose scan skips rows outside the box."""
+    return g.grid_assign(trace_point_table(spark, data_dir), grid_of(spark, data_dir, TRACE_BOX))
 
 
 def grid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
