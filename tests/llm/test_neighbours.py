@@ -1,7 +1,10 @@
 """Nearest neighbour search against brute force."""
 
 import numpy as np
+import pandas as pd
+import pytest
 
+from trajlens.llm import neighbours
 from trajlens.llm.neighbours import nearest
 
 
@@ -30,3 +33,30 @@ def test_few_vectors_give_all_others(spark):
     got = nearest(vectors, vectors.where("id = 0"), k=5).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in got] == [(2, 1.0), (1, 0.0)]
     assert nearest(vectors.where("false"), vectors.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 1e155, 1e-162])       # sums that overflow, and products below the smallest number
+def test_a_block_keeps_the_exact_best_and_the_smaller_id_of_equal_scores(scale):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.standard_normal((200, 12)), rng.integers(-1, 2, (200, 12)).astype(float)]) * scale
+    ids = rng.permutation(400)
+    stored, queries = pd.DataFrame({"id": ids, "vector": list(x)}), pd.DataFrame({"id": ids[150:250], "vector": list(x[150:250])})
+    with np.errstate(over="ignore", invalid="ignore"):
+        got = neighbours._nearest(7)(queries, stored)
+        for query, v in zip(queries["id"], queries["vector"]):
+            scored = sorted((-s, i) for s, i in zip((x * v).sum(1), ids) if i != query and s > -np.inf)[:7]
+            part = got[got["query_id"] == query]
+            assert list(zip(-part["score"], part["vec_id"])) == scored
+
+
+def test_vectors_are_shuffled_only_to_their_groups(spark):
+    def side():
+        rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 9)], "id long, vector array<float>")
+        return neighbours._by_bucket(neighbours._hashed(rows, neighbours.Hashing(), 10.0, False), 1)
+    assert side().count() == 8 * neighbours.Hashing().tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = neighbours._search(side(), side(), 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2     # the block sizes go to the vectors

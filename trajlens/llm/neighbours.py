op4_neighbours: score blocks of queries by matrix product and hash each vector once

Symptom: Most of the search's CPU time went to Python, and it shuffled every vector with its copies twice.
Evidence: One stage took 57 of about 70 task seconds on 51,282 vectors: it multiplied, summed and sorted whole buckets for one query at a time. Both sides were hashed a second time only to count the buckets.
Fix: A matrix product finds the few candidates of each query, and only those get their exact score as before. Buckets are stored with the vectors, the small table of block sizes is broadcast, and single-precision vectors stay single-precision until they are scored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 706 -> 298 s, shuffle 0.71 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 168 -> 120 MB; at 6 GB of input CPU 19373 -> 3158 s, shuffle 21.70 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.00 GB, longest task 155 -> 23 s, peak JVM execution memory of a task 478 -> 411 MB; with hot keys, at 0.6 GB of input CPU 358 -> 357 s, shuffle 0.58 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.09 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 168 -> 111 MB.

@@ -26,6 +26,7 @@ from trajlens.llm.tables import read
 from trajlens.storage import stage
 
 _BLOCK = 4096
+_AT_ONCE = 64      # queries of a block whose scores are held at once
 
 
 @dataclass(frozen=True)
@@ -62,37 +63,54 @@ def _buckets(vectors: np.ndarray, hashing: Hashing, probes: int) -> Iterator[tup
 
 
 def _hashed(vectors: DataFrame, hashing: Hashing, longest: float, query: bool) -> DataFrame:
-    """Rows ``tbl``, ``bucket``, ``id``, ``vector``: one per table, for queries one per probe."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            if part.empty:
-                continue
-            unit = np.stack(part["vector"]).astype(float) / longest
-            rest = np.zeros(len(unit)) if query else np.sqrt(np.maximum(0, 1 - (unit ** 2).sum(1)))
-            if query:
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            for table, buckets in _buckets(np.column_stack([unit, rest]), hashing, hashing.probes if query else 1):
-                n = buckets.shape[1]
-                yield pd.DataFrame({"tbl": table, "bucket": buckets.ravel(), "id": np.repeat(part["id"].to_numpy(), n),
-                                    "vector": np.repeat(part["vector"].to_numpy(), n)})
-    return vectors.mapInPandas(run, "tbl int, bucket long, id long, vector array<double>")
+    """Add ``buckets``: the vector's bucket in each table after the other, for queries one per probe."""
+    @F.pandas_udf("array<long>")
+    def buckets(part: pd.Series) -> pd.Series:
+        unit = np.stack(part).astype(float) / longest
+        rest = np.zeros(len(unit)) if query else np.sqrt(np.maximum(0, 1 - (unit ** 2).sum(1)))
+        if query:
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        found = _buckets(np.column_stack([unit, rest]), hashing, hashing.probes if query else 1)
+        return pd.Series(list(np.concatenate([at for _, at in found], axis=1)))
+    return vectors.withColumn("buckets", buckets("vector"))
+
+
+def _by_bucket(side: DataFrame, per_table: int) -> DataFrame:
+    """Rows ``tbl``, ``bucket``, ``id``, ``vector``: one per entry of ``buckets``, which has ``per_table`` of each table."""
+    each = side.select("id", "vector", F.posexplode("buckets").alias("at", "bucket"))
+    return each.select(F.floor(F.col("at") / per_table).cast("int").alias("tbl"), "bucket", "id", "vector")
 
 
 def _nearest(k: int):
-    """Exact inner products of a block of queries with a block of stored vectors, the best ``k`` of each query."""
+    """Exact inner products of a block of queries with a block of stored vectors, the best ``k`` of each query.
+
+    A matrix product finds the few vectors that can be among the best.  Its
+    last digits depend on the block's shape, so those few are scored again.
+    """
     def run(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or stored.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         stored = stored.sort_values("id")
-        ids, x = stored["id"].to_numpy(), np.stack(stored["vector"])
-        out = []
-        for query, q in zip(queries["id"], queries["vector"]):
-            score = (x * q).sum(1)
-            score[ids == query] = -np.inf
-            best = np.argsort(-score, kind="stable")[:k]
-            best = best[score[best] > -np.inf]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(out)
+        ids, x = stored["id"].to_numpy(), np.stack(stored["vector"]).astype(float)
+        asked, q = queries["id"].to_numpy(), np.stack(queries["vector"]).astype(float)
+        # More than the rounding errors of two sums of products can differ.
+        slack = 4 * x.shape[1] * np.finfo(float).eps * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+        slack += np.finfo(float).tiny
+        near, scores = [], []
+        for start in range(0, len(q), _AT_ONCE):
+            some = slice(start, start + _AT_ONCE)
+            own = asked[some, None] == ids
+            rough = np.where(own, -np.inf, q[some] @ x.T)
+            least = np.partition(rough, -k, axis=1)[:, -k] - slack[some] if len(ids) > k else np.full(len(rough), -np.inf)
+            for vector, likely in zip(q[some], ~own & ~(rough < least[:, None])):     # keeps what overflowed, too
+                at = np.flatnonzero(likely)
+                score = (x[at] * vector).sum(1)
+                best = np.argsort(-score, kind="stable")[:k]
+                best = best[score[best] > -np.inf]
+                near.append(ids[at[best]])
+                scores.append(score[best])
+        return pd.DataFrame({"query_id": np.repeat(asked, [len(n) for n in near]), "vec_id": np.concatenate(near),
+                             "score": np.concatenate(scores)})
     return run
 
 
@@ -104,7 +122,8 @@ def _search(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """
     key = ["tbl", "bucket"]
     blocks = lambda side, name: side.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias(name))
-    sizes = blocks(queries, "q_blocks").join(blocks(stored, "s_blocks"), key)
+    # Projections of vectors of length 1 fall into a fixed range of steps, so the buckets don't grow in number with the vectors.
+    sizes = F.broadcast(blocks(queries, "q_blocks").join(blocks(stored, "s_blocks"), key))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[0])
@@ -129,19 +148,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: Hashin
     stored vectors.
     """
     def usable(side: DataFrame) -> DataFrame:
-        v = F.col("vector").cast("array<double>")
+        v = F.col("vector")
+        if dict(side.dtypes)["vector"] != "array<float>":       # these stay as they are: half the data to shuffle
+            v = v.cast("array<double>")
         finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return side.select(F.col("id").cast("long").alias("id"), v.alias("vector")).where(
             F.col("id").isNotNull() & finite & F.exists(v, lambda x: x != 0))
 
+    kept = usable(vectors)
+    norm = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x))
+    longest = kept.agg(F.max(norm)).first()[0] or 1.0
     same = Window.partitionBy("vector").orderBy("id")
-    stored = stage(usable(vectors).distinct().withColumn("_nth", F.row_number().over(same))
-                   .where(F.col("_nth") <= k + 1).drop("_nth"), "indexed_vectors")
-    asked = stage(usable(queries).distinct(), "query_vectors")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    longest = stored.agg(F.max(norm)).first()[0] or 1.0
+    kept = kept.distinct().withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= k + 1).drop("_nth")
+    # Stored with their buckets, which are counted before the vectors are dealt out by them.
+    stored = stage(_hashed(kept, hashing, longest, False), "indexed_vectors")
+    asked = stage(_hashed(usable(queries).distinct(), hashing, longest, True), "query_vectors")
 
-    found = _search(_hashed(asked, hashing, longest, True), _hashed(stored, hashing, longest, False), k)
+    found = _search(_by_bucket(asked, hashing.probes), _by_bucket(stored, 1), k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda rows: rows.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     merged = stage(ranked(found), "found_neighbours")
