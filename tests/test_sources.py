@@ -76,6 +76,18 @@ def test_points_are_ingested_again_only_for_changed_input(spark, sf_small, tmp_p
     assert refresh() == [True, False]
 
 
+def test_one_plan_reads_new_and_reused_points_once(spark, tmp_path):
+    rows = [(1, "2024-01-08 10:00:00", 0.5, 0.5), (1, "2024-01-08 10:00:00", 0.5, 0.5), (2, "2024-01-08 10:00:00", 0.5, 0.5)]
+    spark.createDataFrame(rows, "label long, datetime string, lon double, lat double").write.parquet(f"{tmp_path}/gps_trace.parquet")
+    spark.createDataFrame([("riverside", 0.0, 1.0, 0.0, 1.0)], "name string, south double, north double, west double, east double").write.parquet(
+        f"{tmp_path}/city_boxes.parquet")
+    new, reused = [refresh_points(spark, str(tmp_path), "trace")[0] for _ in range(2)]
+    users = lambda df: df.agg(F.count("*"), F.count_distinct("label"))
+    both = users(new).union(users(reused))
+    assert [tuple(r) for r in both.collect()] == [(3, 2)] * 2
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refused_rows_are_stored_with_their_reason(spark, tmp_path):
     # Readings made up for the test: one without a record, one outside, three of one record with two identical.
     fixes = spark.createDataFrame([(1, 5, 0.5, 0.5), (1, 5, 0.5, 0.5), (1, 7, 0.5, 0.5), (2, 5, 3.0, 0.5), (3, 5, 0.5, 0.5)],
